@@ -107,9 +107,10 @@ def _split_round(cells: DataFrame, round_no: int, color_count: int) -> DataFrame
         .select("content_sha256", F.least("first", F.col("axis_max") - 1).alias("cut"))
     )
     plan = chosen.select("content_sha256", F.col("box").alias("__box"), "axis").join(cuts, "content_sha256")
+    plan = plan.withColumnRenamed("content_sha256", "__sha")
     joined = cells.join(
-        plan, (cells["content_sha256"] == plan["content_sha256"]) & (cells["box"] == plan["__box"]), "left"
-    ).drop(plan["content_sha256"])
+        plan, (cells["content_sha256"] == plan["__sha"]) & (cells["box"] == plan["__box"]), "left"
+    ).drop("__sha")
     moved = F.col("cut").isNotNull() & (coord(F.col("axis")) > F.col("cut"))
     return joined.withColumn("box", F.when(moved, F.lit(round_no)).otherwise(F.col("box"))).drop(
         "__box", "axis", "cut"
@@ -181,25 +182,31 @@ def _cut_cells(cells: np.ndarray, cnt: np.ndarray, sums: np.ndarray, color_count
     return [[r, g, bl] for _, r, g, bl in sorted(colours)]
 
 
+CELL_FIELDS = ("cr", "cg", "cb", "cnt", "sr", "sg", "sb")
+
+
 def median_cut(cells: DataFrame, color_count: int = 6) -> DataFrame:
-    """``(content_sha256, palette array<array<int>>)``: one bounded group per image.
+    """``(content_sha256, palette array<array<int>>)``: each image's cells cut in one task.
 
-    The cell table is shuffled once by image; each group (at most 32,768
-    cells) is cut with NumPy inside the task.
+    The cell table is grouped once by image into one packed integer array
+    per image (at most 32,768 cells, so bounded), and an Arrow-batched
+    pandas UDF cuts many images per batch with NumPy.
     """
     if color_count < 1:
         raise ValueError("color_count must be at least 1")
 
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        palette = _cut_cells(
-            pdf[["cr", "cg", "cb"]].to_numpy(np.int64),
-            pdf["cnt"].to_numpy(np.int64),
-            pdf[["sr", "sg", "sb"]].to_numpy(np.int64),
-            color_count,
-        )
-        return pd.DataFrame({"content_sha256": [pdf["content_sha256"].iloc[0]], "palette": [palette]})
+    @F.pandas_udf("array<array<int>>")
+    def cut(packed: pd.Series) -> pd.Series:
+        out = []
+        for flat in packed:
+            m = np.asarray(flat, dtype=np.int64).reshape(-1, len(CELL_FIELDS))
+            out.append(_cut_cells(m[:, 0:3], m[:, 3], m[:, 4:7], color_count))
+        return pd.Series(out)
 
-    return cells.groupBy("content_sha256").applyInPandas(cut, "content_sha256 string, palette array<array<int>>")
+    packed = cells.groupBy("content_sha256").agg(
+        F.flatten(F.collect_list(F.array(*[F.col(c).cast("bigint") for c in CELL_FIELDS]))).alias("packed")
+    )
+    return packed.select("content_sha256", cut("packed").alias("palette"))
 
 
 def palettes(spark: SparkSession, decoded: DataFrame, color_count: int = 6, quality: int = 1) -> DataFrame:
