@@ -40,7 +40,6 @@ OUTPUT_TYPE = T.StructType(
 )
 
 _LOADED: dict = {}
-_LOAD_COUNT = {"n": 0}
 
 
 def image_rgb(width: int, height: int, channels: int, data: bytes) -> np.ndarray:
@@ -163,14 +162,14 @@ def from_file(path: str, kind: str = "quadrant") -> ModelSource:
 
 
 def load(source: ModelSource):
-    """The worker-process model for ``source``, loaded on first use only."""
+    """``(model, loaded_now)``: the worker-process model for ``source``, loaded on first use only."""
     key = source.identity()
     model = _LOADED.get(key)
-    if model is None:
-        model = LOADERS[source.kind](source.blob())
-        _LOADED[key] = model
-        _LOAD_COUNT["n"] += 1
-    return model
+    if model is not None:
+        return model, False
+    model = LOADERS[source.kind](source.blob())
+    _LOADED[key] = model
+    return model, True
 
 
 def model_digest(blob: bytes) -> str:
@@ -181,9 +180,8 @@ def inference_udf(source: ModelSource, load_counter=None):
     """Pandas UDF ``(width, height, channels, data) -> struct<features, scores>``."""
 
     def infer(width: pd.Series, height: pd.Series, channels: pd.Series, data: pd.Series) -> pd.DataFrame:
-        before = _LOAD_COUNT["n"]
-        model = load(source)
-        if load_counter is not None and _LOAD_COUNT["n"] > before:
+        model, loaded_now = load(source)
+        if load_counter is not None and loaded_now:
             load_counter.add(1)
         feats, scores = [], []
         for w, h, c, d in zip(width, height, channels, data):
