@@ -73,34 +73,44 @@ def decode_contents(spark: SparkSession, obtained: DataFrame, stage_folder: str
     ).filter(F.col("width") > 0)
 
 
-def _channel(data_latin1, offset_expr):
-    return F.ascii(F.substring(data_latin1, offset_expr, 1))
+def pixel_value(data, channels, index) -> "F.Column":
+    """The bytes of pixel ``index`` (0-based) as one unsigned integer, first byte highest."""
+    start = index * channels + 1
+    return F.conv(F.hex(_slice(data, start, channels)), 16, 10).cast("bigint")
 
 
-def rgb_offsets(channels):
-    """1-based byte offsets of red, green, blue and alpha inside one pixel."""
-    ch = F.col(channels) if isinstance(channels, str) else channels
-    red = F.when(ch == 1, 1).otherwise(3)
-    green = F.when(ch == 1, 1).otherwise(2)
-    blue = F.lit(1)
-    alpha = F.when(ch == 4, 4)
-    return red, green, blue, alpha
+def _slice(data, start, length):
+    """Binary ``substring`` with column start and length (constant time on bytes)."""
+    return F.call_function("substring", data, start, length)
+
+
+def rgba(value, channels):
+    """``(r, g, b, a)`` from a pixel value of the image source (grey, BGR or BGRA bytes)."""
+
+    def byte(shift):
+        return F.shiftright(value, shift).bitwiseAND(F.lit(255))
+
+    grey = channels == 1
+    four = channels == 4
+    r = F.when(grey, value).when(four, byte(8)).otherwise(byte(0))
+    g = F.when(grey, value).when(four, byte(16)).otherwise(byte(8))
+    b = F.when(grey, value).when(four, byte(24)).otherwise(byte(16))
+    a = F.when(four, byte(0)).otherwise(F.lit(255))
+    return r.cast("int"), g.cast("int"), b.cast("int"), a.cast("int")
 
 
 def channel_sums(decoded: DataFrame) -> DataFrame:
     """Add ``sum_r``, ``sum_g``, ``sum_b`` over all pixels, without exploding rows."""
-    latin = F.decode(F.col("data"), "ISO-8859-1")
     n = F.col("width") * F.col("height")
-    red, green, blue, _ = rgb_offsets("channels")
+    ch = F.col("channels")
+
+    def total(which):
+        def step(acc, i):
+            return acc + rgba(pixel_value(F.col("data"), ch, i), ch)[which].cast("bigint")
 
-    def total(offset):
-        return F.aggregate(
-            F.sequence(F.lit(0), n - 1),
-            F.lit(0).cast("bigint"),
-            lambda acc, i: acc + _channel(latin, i * F.col("channels") + offset).cast("bigint"),
-        )
+        return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0).cast("bigint"), step)
 
-    return decoded.withColumn("sum_r", total(red)).withColumn("sum_g", total(green)).withColumn("sum_b", total(blue))
+    return decoded.withColumn("sum_r", total(0)).withColumn("sum_g", total(1)).withColumn("sum_b", total(2))
 
 
 def pixels(decoded: DataFrame, quality: int = 1) -> DataFrame:
@@ -110,24 +120,25 @@ def pixels(decoded: DataFrame, quality: int = 1) -> DataFrame:
     red, green and blue; images without alpha give ``a = 255``. Aggregate the
     result in the same stage (Spark does so before any shuffle).
     """
-    latin = F.decode(F.col("data"), "ISO-8859-1")
     n = F.col("width") * F.col("height")
-    red, green, blue, alpha = rgb_offsets("channels")
     exploded = decoded.select(
         "content_sha256",
         "width",
         "channels",
-        latin.alias("__px"),
+        "data",
         F.explode(F.sequence(F.lit(0), n - 1, F.lit(int(quality)))).alias("idx"),
     )
-    base = F.col("idx") * F.col("channels")
-    return exploded.select(
+    value = exploded.select(
+        "content_sha256", "idx", "width", "channels", pixel_value(F.col("data"), F.col("channels"), F.col("idx")).alias("v")
+    )
+    r, g, b, a = rgba(F.col("v"), F.col("channels"))
+    return value.select(
         "content_sha256",
         "idx",
         (F.col("idx") % F.col("width")).alias("x"),
-        (F.col("idx") / F.col("width")).cast("int").alias("y"),
-        _channel("__px", base + red).alias("r"),
-        _channel("__px", base + green).alias("g"),
-        _channel("__px", base + blue).alias("b"),
-        F.coalesce(_channel("__px", base + alpha), F.lit(255)).alias("a"),
+        F.floor(F.col("idx") / F.col("width")).cast("int").alias("y"),
+        r.alias("r"),
+        g.alias("g"),
+        b.alias("b"),
+        a.alias("a"),
     )

@@ -6,8 +6,8 @@ path every worker can read; either way each Python worker process loads a
 given model once and keeps it in a cache keyed by the model's identity, so a
 second model in the same session is never served by the first.
 
-Inference runs in an Arrow-batched pandas UDF returning
-``struct<features array<float>, scores array<float>>`` in one pass. The UDF is
+Inference runs in an Arrow-batched pandas UDF returning both outputs,
+``[features, scores]``, from one pass. The UDF is
 marked non-deterministic so the optimizer never evaluates it twice.
 
 :class:`QuadrantModel` is a small stand-in network used to exercise the data
@@ -32,12 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-OUTPUT_TYPE = T.StructType(
-    [
-        T.StructField("features", T.ArrayType(T.FloatType())),
-        T.StructField("scores", T.ArrayType(T.FloatType())),
-    ]
-)
+# One value per image: [features, scores], split into two columns afterwards.
+OUTPUT_TYPE = T.ArrayType(T.ArrayType(T.FloatType()))
 
 _LOADED: dict = {}
 
@@ -177,18 +173,17 @@ def model_digest(blob: bytes) -> str:
 
 
 def inference_udf(source: ModelSource, load_counter=None):
-    """Pandas UDF ``(width, height, channels, data) -> struct<features, scores>``."""
+    """Pandas UDF ``(width, height, channels, data) -> [features, scores]``."""
 
-    def infer(width: pd.Series, height: pd.Series, channels: pd.Series, data: pd.Series) -> pd.DataFrame:
+    def infer(width: pd.Series, height: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
         model, loaded_now = load(source)
         if load_counter is not None and loaded_now:
             load_counter.add(1)
-        feats, scores = [], []
+        out = []
         for w, h, c, d in zip(width, height, channels, data):
             f, s = model.predict(image_rgb(int(w), int(h), int(c), d))
-            feats.append(f)
-            scores.append(s)
-        return pd.DataFrame({"features": feats, "scores": scores})
+            out.append([f.tolist(), s.tolist()])
+        return pd.Series(out)
 
     return pandas_udf(infer, OUTPUT_TYPE).asNondeterministic()
 
@@ -197,4 +192,8 @@ def infer(decoded: DataFrame, source: ModelSource, load_counter=None) -> DataFra
     """``(content_sha256, features, scores)``: one model pass per decoded content."""
     udf = inference_udf(source, load_counter)
     out = decoded.select("content_sha256", udf("width", "height", "channels", "data").alias("__out"))
-    return out.select("content_sha256", F.col("__out.features").alias("features"), F.col("__out.scores").alias("scores"))
+    return out.select(
+        "content_sha256",
+        F.element_at("__out", 1).alias("features"),
+        F.element_at("__out", 2).alias("scores"),
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,13 +133,15 @@ class ImageRun:
             if filesystem.get_file_info(root).type.name == "NotFound":
                 return self.spark.createDataFrame([], dec.DECODED_SCHEMA)
             images = self.spark.read.format("image").option("recursiveFileLookup", "true").load(stage)
+            # Decoded once per run and kept for the palette and the model; lost
+            # blocks are decoded again from the durable staged files.
             return images.select(
                 F.regexp_extract("image.origin", r"([0-9a-f]{64})$", 1).alias("content_sha256"),
                 F.col("image.width").alias("width"),
                 F.col("image.height").alias("height"),
                 F.col("image.nChannels").alias("channels"),
                 F.col("image.data").alias("data"),
-            ).filter(F.col("width") > 0)
+            ).filter(F.col("width") > 0).persist(StorageLevel.MEMORY_AND_DISK)
 
         return self._once("decoded", build)
 
