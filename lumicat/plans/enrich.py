@@ -46,7 +46,13 @@ def location_results(
         raise ValueError(f"columns must be a non-empty subset of {ALL_COLUMNS}, got {columns}")
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
+    needs_model = "features" in columns or "image_labels" in columns
+    if needs_model and model is None:
+        raise ValueError("a model is needed for features or image_labels")
+    if "image_labels" in columns and dictionary_df is None:
+        raise ValueError("a label dictionary is needed for image_labels")
     outcomes = run.location_outcomes()
+    run.prepare(palettes="palette" in columns, model=model if needs_model else None)
     if on_error == "fail":
         bad = outcomes.filter(F.col("image_error").isNotNull()).select("image_url", "image_error").limit(1).collect()
         if bad:
@@ -57,14 +63,10 @@ def location_results(
             "palette",
             F.when(F.col("decodable"), F.col("palette")).when(F.col("error").isNull(), empty_palette()),
         )
-    if "features" in columns or "image_labels" in columns:
-        if model is None:
-            raise ValueError("a model is needed for features or image_labels")
+    if needs_model:
         scored = run.model_outputs(model)
         out = out.join(scored, "content_sha256", "left")
         if "image_labels" in columns:
-            if dictionary_df is None:
-                raise ValueError("a label dictionary is needed for image_labels")
             out = labels.with_top1(out, dictionary_df, "scores").withColumn(
                 "image_labels", F.when(F.col("decodable"), F.struct("score", "tag"))
             )

@@ -171,6 +171,24 @@ class ImageRun:
 
         return self._once(("model", source.identity()), build)
 
+    def prepare(self, palettes: bool = True, model: ModelSource | None = None) -> None:
+        """Compute the requested per-image results, as concurrent Spark jobs.
+
+        Both read the same decoded images, so they are submitted together
+        from two threads once the decode step is set up.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.decoded()
+        jobs = []
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            if palettes:
+                jobs.append(pool.submit(self.palettes))
+            if model is not None:
+                jobs.append(pool.submit(self.model_outputs, model))
+            for job in jobs:
+                job.result()
+
     def location_outcomes(self) -> DataFrame:
         """Per distinct location: ``image_url, is_remote, error, content_sha256, decodable, image_error``.
 

@@ -179,3 +179,31 @@ SELECT model_version,
   count(*) AS rows
 FROM ({TOP1_LABEL_SQL}) t GROUP BY ALL
 """
+
+SEARCH_VECTORS_SQL = """
+WITH s AS (
+  SELECT DISTINCT image_url, model_version, scored_at, features FROM image_scores
+  WHERE model_version = 'v1' AND features IS NOT NULL AND len(features) = 64
+    AND NOT list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+    AND list_sum(list_transform(features, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE))) > 0
+)
+SELECT image_url, CAST(arg_max(features, scored_at) AS DOUBLE[]) AS f FROM s GROUP BY image_url
+"""
+
+COSINE_PAIRS_SQL = f"""
+SELECT a.image_url, b.image_url AS neighbour_url,
+  list_dot_product(a.f, b.f) / (sqrt(list_dot_product(a.f, a.f)) * sqrt(list_dot_product(b.f, b.f))) AS cosine
+FROM ({SEARCH_VECTORS_SQL}) a JOIN ({SEARCH_VECTORS_SQL}) b ON a.image_url <> b.image_url
+"""
+
+SIMILAR_PRODUCTS_EXACT_SQL = f"""
+SELECT image_url, CAST(rank AS INTEGER) AS rank, neighbour_url, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_url ORDER BY cosine DESC, neighbour_url) AS rank
+  FROM ({COSINE_PAIRS_SQL}) p
+) r WHERE rank <= 5
+"""
+
+NEAR_DUPLICATE_IMAGES_SQL = f"""
+SELECT image_url AS url_a, neighbour_url AS url_b, cosine FROM ({COSINE_PAIRS_SQL}) p
+WHERE image_url < neighbour_url AND cosine >= 0.999
+"""

@@ -20,6 +20,8 @@ REFERENCE_SQL = {
     "score_vector_validation": l.SCORE_VECTOR_VALIDATION_SQL,
     "embedding_validation": l.EMBEDDING_VALIDATION_SQL,
     "label_confidence_profile": l.LABEL_CONFIDENCE_PROFILE_SQL,
+    "similar_products_exact": l.SIMILAR_PRODUCTS_EXACT_SQL,
+    "near_duplicate_images": l.NEAR_DUPLICATE_IMAGES_SQL,
     "distinct_image_work_units": c.DISTINCT_IMAGE_WORK_UNITS_SQL,
     "image_source_route": c.IMAGE_SOURCE_ROUTE_SQL,
     "validate_catalog_rows": c.VALIDATE_CATALOG_ROWS_SQL,

@@ -14,6 +14,7 @@ JOB_MODULES = [
     "lumicat.plans.image_jobs",
     "lumicat.plans.label_jobs",
     "lumicat.plans.score_jobs",
+    "lumicat.plans.similarity_jobs",
 ]
 
 
