@@ -75,6 +75,35 @@ def location_results(
     return out.select("image_url", "is_remote", "error", "decodable", *columns, "image_error")
 
 
+HOT_LOCATION_ROWS = 100_000
+MAX_HOT_LOCATIONS = 10_000
+
+
+def join_per_location(rows: DataFrame, results: DataFrame, hot_threshold: int = HOT_LOCATION_ROWS) -> DataFrame:
+    """Left-join per-location ``results`` (unique ``image_url``) to catalog ``rows``.
+
+    Locations shared by at least ``hot_threshold`` rows are split off: there
+    are at most ``rows / hot_threshold`` of them, so their results are
+    broadcast and those rows never meet in one shuffle partition. All other
+    rows take the ordinary shuffle join. Rows with a NULL location keep NULL
+    results.
+    """
+    counts = rows.filter(F.col("image_url").isNotNull()).groupBy("image_url").agg(F.count("*").alias("__n"))
+    hot = counts.filter(F.col("__n") >= hot_threshold).select("image_url")
+    # At most rows / hot_threshold keys qualify; past the cap keys take the shuffle path.
+    hot_keys = hot.limit(MAX_HOT_LOCATIONS).collect() if hot_threshold > 0 else []
+    if not hot_keys:
+        return rows.join(results, "image_url", "left")
+    keys = rows.sparkSession.createDataFrame([(r.image_url,) for r in hot_keys], "image_url string")
+    hot_results = results.join(F.broadcast(keys), "image_url", "left_semi")
+    is_hot = rows.join(F.broadcast(keys.withColumn("__hot", F.lit(True))), "image_url", "left")
+    hot_rows = is_hot.filter(F.col("__hot").isNotNull()).drop("__hot")
+    cold_rows = is_hot.filter(F.col("__hot").isNull()).drop("__hot")
+    return hot_rows.join(F.broadcast(hot_results), "image_url", "left").unionByName(
+        cold_rows.join(results, "image_url", "left")
+    )
+
+
 def enrich(
     catalog: DataFrame,
     run: ImageRun,
@@ -82,12 +111,13 @@ def enrich(
     dictionary_df: DataFrame | None,
     columns=ALL_COLUMNS,
     on_error: str = "null",
+    hot_threshold: int = HOT_LOCATION_ROWS,
 ) -> DataFrame:
     """Every catalog row with the requested columns and ``image_error`` added."""
     columns = tuple(columns)
     results = location_results(run, model, dictionary_df, columns, on_error).select("image_url", *columns, "image_error")
     base = catalog.drop(*[c for c in (*columns, "image_error") if c in catalog.columns])
-    return base.join(results, "image_url", "left").select(*base.columns, *columns, "image_error")
+    return join_per_location(base, results, hot_threshold).select(*base.columns, *columns, "image_error")
 
 
 def to_storage(enriched: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def color_palette(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def catalog_palettes(catalog: DataFrame, run) -> DataFrame:
+def catalog_palettes(catalog: DataFrame, run, hot_threshold: int | None = None) -> DataFrame:
     """Palette per catalog row: ``[]`` for unreadable files and undecodable bytes, NULL for failed fetches."""
     per_loc = run.location_outcomes().join(run.palettes(), "content_sha256", "left").select(
         "image_url",
@@ -157,7 +157,9 @@ def catalog_palettes(catalog: DataFrame, run) -> DataFrame:
         .when(F.col("error").isNull() | ~F.col("is_remote"), empty_palette())
         .alias("palette"),
     )
-    return catalog.join(per_loc, "image_url", "left")
+    from lumicat.plans.enrich import HOT_LOCATION_ROWS, join_per_location
+
+    return join_per_location(catalog, per_loc, HOT_LOCATION_ROWS if hot_threshold is None else hot_threshold)
 
 
 def palette_for_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -226,6 +228,6 @@ def catalog_best_labels(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     dictionary_df = inputs.dictionary()
     per_loc = labels.with_top1(_decodable_outputs(inputs), dictionary_df).select("image_url", "node_id", "tag", "score")
-    return inputs.catalog().join(per_loc, "image_url", "left").select(
-        "id", "product_name", "category_name", "node_id", "tag", "score"
-    )
+    from lumicat.plans.enrich import join_per_location
+
+    return join_per_location(inputs.catalog(), per_loc).select("id", "product_name", "category_name", "node_id", "tag", "score")

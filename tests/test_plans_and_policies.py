@@ -63,3 +63,17 @@ def test_one_inference_node_and_broadcast_dictionary(spark):
     assert plan.count("ArrowEvalPython") == 1
     tagged = labels.with_top1(scored, dictionary(spark))
     assert "BroadcastHashJoin" in tagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_locations_give_the_same_rows(spark, small):
+    from lumicat.plans.enrich import join_per_location
+    from lumicat.plans.inputs import CatalogInputs
+
+    inputs = CatalogInputs(spark, small)
+    run = inputs.image_run()
+    results = run.location_outcomes().select("image_url", "image_error")
+    catalog = inputs.catalog().select("id", "image_url")
+    plain = join_per_location(catalog, results, hot_threshold=10**9)
+    split = join_per_location(catalog, results, hot_threshold=3)
+    assert split.count() == catalog.count()
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
