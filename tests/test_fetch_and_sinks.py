@@ -109,3 +109,19 @@ def test_query_file_is_trimmed_and_run(spark, small):
     spark.createDataFrame([("SELECT id, image_url FROM catalog_src WHERE id < 0\n  \t",)], "value string").coalesce(1).write.text(folder)
     out = catalog_db.read_query(spark, folder, partition_column="id", lower_bound=0, upper_bound=10, num_partitions=2)
     assert out.count() == 0 and out.columns == ["id", "image_url"]
+
+
+def test_clean_and_quarantine_tables(spark, small):
+    from lumicat.plans.catalog_jobs import split_valid_rows
+    from lumicat.plans.score_jobs import quarantine_scores
+
+    catalog = spark.read.parquet(f"{small}/product_images.parquet")
+    clean, bad = new_run_dir(spark, "test-clean"), new_run_dir(spark, "test-quarantine")
+    checked = split_valid_rows(catalog, clean, bad)
+    assert spark.read.parquet(clean).count() + spark.read.parquet(bad).count() == catalog.count()
+    assert spark.read.parquet(clean).columns == catalog.columns
+    assert spark.read.parquet(bad).filter(F.col("reason").isNull()).count() == 0
+    scores = spark.read.parquet(f"{small}/image_scores.parquet").distinct()
+    q = new_run_dir(spark, "test-score-quarantine")
+    rows = quarantine_scores(scores, q)
+    assert spark.read.parquet(q).count() == rows.filter(F.col("problem").isNotNull()).count()
