@@ -1,11 +1,13 @@
-"""Arrow helpers for tasks that read texts: slices of bounded size, UTF-8 buffers, ragged arrays."""
+"""Arrow helpers for tasks that read texts: slices of bounded size, UTF-8 buffers, words, ragged arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Bytes of text that a task handles at once; a longer single text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -46,3 +48,53 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
+
+
+_BYTES = np.arange(256)
+#: A-Z as a-z, other bytes as they are.
+LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+#: Bytes of words: digits, letters and all of any character outside ASCII.
+_WORD = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
+
+
+def word_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with A-Z lower-cased, the first byte of each word, the byte after it, and each text's number of words.
+
+    A word is a longest run of digits, letters and characters outside ASCII.
+    """
+    flat, offsets = utf8(texts)
+    flat = LOWER[flat]
+    inside = _WORD[flat]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = offsets[1:-1]
+    edges = edges[(edges > 0) & (edges < len(flat))]  # a word ends where its text does
+    first[edges] = inside[edges]
+    last[edges - 1] = inside[edges - 1]
+    starts = np.flatnonzero(first)
+    return flat, starts, np.flatnonzero(last) + 1, np.diff(np.searchsorted(starts, offsets))
+
+
+def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, one text after the other, and each text's number of words."""
+    flat, starts, ends, counts = word_edges(texts)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(flat[_WORD[flat]])), counts
+
+
+def extend(df: DataFrame, text: str, keep: list[str], added: str, add: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """The columns ``keep`` of every row, and those that ``add`` makes from slices of rows.
+
+    ``add`` gets slices with ``keep`` and ``text`` by position: ``keep`` first, ``text`` last.
+    The added columns' names must not occur in ``keep``.
+    """
+    source = df.select(*keep, df[text].alias("__text"))
+    new = T._parse_datatype_string(added)
+
+    def run(batches):
+        for batch in text_slices(batches, "__text"):
+            arrays = batch.columns[:-1] + [a if isinstance(a, (pa.Array, pa.ChunkedArray)) else pa.array(a) for a in add(batch)]
+            yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names[:-1], *new.names])
+
+    return source.mapInArrow(run, T.StructType([*source.schema.fields[:-1], *new.fields]))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lumicat.llm import packing, token_files
+from lumicat.llm import contamination, copies, packing, token_files
 from lumicat.llm.token_ids import tokenizer_path
 
 
@@ -21,3 +22,21 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' token ids written to compressed files, and what the files hold of each document."""
     docs = _table(spark, folder, "documents")
     return token_files.read_token_files(token_files.write_token_files(docs, tokenizer_path(), end_id=2), docs.schema["doc_id"].dataType.simpleString())
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and whether it stays."""
+    return copies.exact_copies(_table(spark, folder, "documents")).drop("text_key")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document shares with the benchmark items, and whether that is enough to call it contaminated."""
+    found = contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), ["doc_id"])
+    return found.select(
+        "doc_id",
+        F.col("_n_words").alias("n_words"),
+        F.col("_n_hit").alias("n_hit"),
+        F.size("_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
+        contamination.contaminated().alias("contaminated"),
+    )
