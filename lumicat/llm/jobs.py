@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumicat.llm import contamination, copies, packing, token_files
+from lumicat.llm import contamination, copies, near_copies, packing, token_files
 from lumicat.llm.token_ids import tokenizer_path
 
 
@@ -40,3 +40,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
         contamination.contaminated().alias("contaminated"),
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it stays."""
+    return near_copies.near_copies(_table(spark, folder, "documents")).drop("text_key")
