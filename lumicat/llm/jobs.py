@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumicat.llm import contamination, copies, near_copies, packing, token_files
+from lumicat.llm import contamination, copies, language, near_copies, packing, quality, token_files
+from lumicat.llm.samples import remainder
 from lumicat.llm.token_ids import tokenizer_path
 
 
@@ -45,3 +46,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it stays."""
     return near_copies.near_copies(_table(spark, folder, "documents")).drop("text_key")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model fitted on three of four folds."""
+    docs = _table(spark, folder, "documents")
+    held_out = remainder("doc_id", 4) == 2
+    found = language.with_language(docs, language.fit_from(docs.where(~held_out)), ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, by a model fitted on four of five folds of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = remainder("doc_id", 5) == 0
+    found = quality.with_quality(docs, quality.fit_from(docs, _table(spark, folder, "labels").where(~held_out)), ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= 0.3).cast("int").alias("predicted"))
