@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumicat.llm import contamination, copies, language, near_copies, packing, quality, token_files
+from lumicat.llm import contamination, copies, language, main_text, near_copies, packing, quality, token_files, url_filter
 from lumicat.llm.samples import remainder
 from lumicat.llm.token_ids import tokenizer_path
 
@@ -62,3 +62,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     found = quality.with_quality(docs, quality.fit_from(docs, _table(spark, folder, "labels").where(~held_out)), ["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.with_main_text(_table(spark, folder, "pages"), ["page_id", "url"])
+    return found.select("page_id", "url", F.col("_main_text").alias("text"), F.length("_main_text").cast("long").alias("n_chars"))
+
+
+def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return url_filter.judged(_table(spark, folder, "pages"), ["page_id"])

@@ -20,7 +20,7 @@ from lumicat.llm.arrow import extend, spans, words
 from lumicat.llm.samples import sampled
 
 #: Labelled texts that the model is fitted on, at most about.
-SAMPLE = 3000
+SAMPLE = 1000
 UNKNOWN = "und"
 _SLOTS = 1 << 18
 _NGRAMS = (1, 2, 3, 4)
@@ -61,30 +61,40 @@ def forward_backward(emission: np.ndarray, transition: np.ndarray, first: np.nda
     """
     n, k = emission.shape
     pad = -n % _BLOCK
-    e = np.concatenate([emission, np.ones((pad, k))]).reshape(-1, _BLOCK, k)
+    e = np.ascontiguousarray(np.concatenate([emission, np.ones((pad, k))]).reshape(-1, _BLOCK, k).transpose(1, 0, 2))
     new = np.concatenate([first, np.ones(pad, bool)]).reshape(-1, _BLOCK)
-    step = lambda t: np.where(new[:, t, None, None], 1.0 / k, transition) * e[:, t, None, :]
-    over = np.broadcast_to(np.eye(k), (len(e), k, k))
+    begins = [np.flatnonzero(x) for x in new.T]
+    blocks = e.shape[1]
+    over = np.tile(np.eye(k), (blocks, 1, 1))
     for t in range(_BLOCK):
-        over = over @ step(t)
-        over = over / over.max(axis=(1, 2), keepdims=True)
-    before, after = np.ones((len(e), k)), np.ones((len(e), k))
-    for b in range(1, len(e)):
+        moved = (over.reshape(-1, k) @ transition).reshape(over.shape)
+        moved[begins[t]] = over[begins[t]].sum(axis=2, keepdims=True) / k
+        over = moved * e[t][:, None]
+        if t % 16 == 15:
+            over /= over.max(axis=(1, 2), keepdims=True)
+    before, after = np.ones((blocks, k)), np.ones((blocks, k))
+    for b in range(1, blocks):
         x = before[b - 1] @ over[b - 1]
         before[b] = x / x.sum()
         x = over[-b] @ after[-b]
         after[-b - 1] = x / x.sum()
     ahead = np.empty_like(e)
     for t in range(_BLOCK):
-        before = np.matmul(before[:, None], step(t))[:, 0]
-        before /= before.sum(axis=1, keepdims=True)
-        ahead[:, t] = before
+        moved = before @ transition
+        moved[begins[t]] = before[begins[t]].sum(axis=1, keepdims=True) / k
+        before = moved * e[t]
+        if t % 16 == 15:
+            before /= before.sum(axis=1, keepdims=True)
+        ahead[t] = before
     for t in range(_BLOCK - 1, -1, -1):
-        ahead[:, t] *= after
-        after = np.matmul(step(t), after[:, :, None])[:, :, 0]
-        after /= after.sum(axis=1, keepdims=True)
-    ahead /= ahead.sum(axis=2, keepdims=True)
-    return ahead.reshape(-1, k)[:n]
+        ahead[t] *= after
+        here = after * e[t]
+        after = here @ transition.T
+        after[begins[t]] = here[begins[t]].sum(axis=1, keepdims=True) / k
+        if t % 16 == 0:
+            after /= after.sum(axis=1, keepdims=True)
+    ahead = ahead.transpose(1, 0, 2).reshape(-1, k)[:n]
+    return ahead / ahead.sum(axis=1, keepdims=True)
 
 
 @dataclass
@@ -124,10 +134,10 @@ class LanguageModel:
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True) + 1e-9
+    return x / x.sum(axis=1, keepdims=True) + 1e-5
 
 
-def fit(texts: list[str], languages: list[str], turns: int = 40, length: int = 64, seed: int = 7) -> LanguageModel:
+def fit(texts: list[str], languages: list[str], turns: int = 20, length: int = 64, seed: int = 7) -> LanguageModel:
     """Fit the model by gradient steps on the likelihood of switching sequences cut from the texts."""
     names = sorted(set(languages))
     k = len(names)
@@ -141,7 +151,7 @@ def fit(texts: list[str], languages: list[str], turns: int = 40, length: int = 6
     edges = edges[edges <= len(flat)]
     order = random.permutation(len(edges) - 1)
     at = spans(edges[:-1][order], np.diff(edges)[order])
-    at = np.resize(at, max(1, min(len(at) // length, 8000)) * length).reshape(-1, length) if len(at) else np.zeros((0, length), np.int64)
+    at = np.resize(at, max(1, min(len(at) // length, 3000)) * length).reshape(-1, length) if len(at) else np.zeros((0, length), np.int64)
     coded = flat.dictionary_encode()
     word, truth = coded.indices.to_numpy()[at], label[at]
     slots, starts = word_features(coded.dictionary)
