@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumicat.llm import contamination, copies, language, main_text, near_copies, packing, quality, token_files, url_filter
+from lumicat.llm import contamination, copies, language, main_text, near_copies, packing, personal_data, quality, token_files, url_filter
 from lumicat.llm.samples import remainder
 from lumicat.llm.token_ids import tokenizer_path
 
@@ -73,3 +73,11 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     return url_filter.judged(_table(spark, folder, "pages"), ["page_id"])
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2("base_text", 256).alias("base_sha256"), F.col("all_text").alias("spans"))
