@@ -193,6 +193,6 @@ def with_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> Dat
     return extend(docs, "text", keep, "_lang string, _score double", lambda batch: list(shared.value.predict(batch.column(batch.num_columns - 1))))
 
 
-def drop_unknown(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
+def drop_unknown(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
     """The documents with a main language that at least the share ``least`` of their words is in, with all their columns."""
     return with_language(docs, model, docs.columns).where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= least)).select(*docs.columns)
