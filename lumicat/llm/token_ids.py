@@ -25,7 +25,7 @@ _MARK = (_BYTES > 32) & (_BYTES < 127) & ~_LETTER & ~((_BYTES >= 48) & (_BYTES <
 _LATIN = (_BYTES >= 0x9F) & (_BYTES <= 0xBF) & (_BYTES != 0xB7)
 
 #: Pieces whose ids a worker keeps; beyond that it starts afresh.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 250_000
 
 
 def tokenizer_path(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
