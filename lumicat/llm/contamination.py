@@ -115,7 +115,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window
     """
     spark = docs.sparkSession
     state = docs.select(*keep, docs["text"].alias("_text"), F.lit(None).cast("binary").alias("_hits"), F.array().cast("array<string>").alias("_items"))
-    n_keep = len(keep)
     passes = _passes(benchmark)
     now = next(passes)
     while now:
@@ -142,7 +141,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window
             named: dict[int, set[str]] = {}
             for doc, item in np.concatenate(doc_item).tolist() if doc_item else []:
                 named.setdefault(doc, set()).add(ids[item])
-            before_hits, before_items = batch.column(n_keep).to_pylist(), batch.column(n_keep + 1).to_pylist()
+            before_hits, before_items = (batch.column(batch.num_columns - k).to_pylist() for k in (3, 2))
             for k, bits in enumerate(before_hits):
                 if bits is not None:
                     hit[ends[k] - counts[k] : ends[k]] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=int(counts[k])).astype(bool)

@@ -20,7 +20,7 @@ from lumicat.llm.arrow import extend, spans, words
 from lumicat.llm.samples import sampled
 
 #: Labelled texts that the model is fitted on, at most about.
-SAMPLE = 1000
+SAMPLE = 700
 UNKNOWN = "und"
 _SLOTS = 1 << 18
 _NGRAMS = (1, 2, 3, 4)
