@@ -13,13 +13,10 @@ locations only after they are reduced to a few values per image.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumicat.operators.staging import stage_bytes
-from lumicat.session import new_run_dir
-
 PNG_SIGNATURE = bytes.fromhex("89504e470d0a1a0a")
 PNG_IEND = bytes.fromhex("0000000049454e44ae426082")
 JPEG_SOI = bytes.fromhex("ffd8ff")
@@ -37,10 +34,10 @@ DECODED_SCHEMA = T.StructType(
 
 
 def is_complete_image(content) -> "F.Column":
-    """A whole PNG (signature through IEND) or JPEG (SOI through EOI)."""
+    """Whether a PNG or JPEG has its end marker, so isn't cut short; bytes may follow. The decoder judges the rest."""
     c = F.col(content) if isinstance(content, str) else content
-    png = (F.substring(c, 1, 8) == F.lit(PNG_SIGNATURE)) & (F.substring(c, -12, 12) == F.lit(PNG_IEND))
-    jpeg = (F.substring(c, 1, 3) == F.lit(JPEG_SOI)) & (F.substring(c, -2, 2) == F.lit(JPEG_EOI))
+    png = (F.substring(c, 1, 8) == F.lit(PNG_SIGNATURE)) & F.contains(c, F.lit(PNG_IEND))
+    jpeg = (F.substring(c, 1, 3) == F.lit(JPEG_SOI)) & F.contains(c, F.lit(JPEG_EOI))
     return png | jpeg
 
 
@@ -51,28 +48,6 @@ def with_digest(obtained: DataFrame) -> DataFrame:
     )
 
 
-def decode_contents(spark: SparkSession, obtained: DataFrame, stage_folder: str | None = None) -> DataFrame:
-    """Decode every distinct complete content of ``obtained`` (needs ``content``).
-
-    Returns ``(content_sha256, width, height, channels, data)`` for contents
-    the JVM decoder reads; ``data`` is row-major BGR, BGRA or grey bytes.
-    Contents it cannot read give no row.
-    """
-    folder = stage_folder or new_run_dir(spark, "decode-stage")
-    digests = with_digest(obtained).filter(F.col("complete"))
-    staged = stage_bytes(digests, folder, "content_sha256", "content")
-    if staged.count() == 0:
-        return spark.createDataFrame([], DECODED_SCHEMA)
-    images = spark.read.format("image").option("recursiveFileLookup", "true").load(folder)
-    return images.select(
-        F.regexp_extract("image.origin", r"([0-9a-f]{64})$", 1).alias("content_sha256"),
-        F.col("image.width").alias("width"),
-        F.col("image.height").alias("height"),
-        F.col("image.nChannels").alias("channels"),
-        F.col("image.data").alias("data"),
-    ).filter(F.col("width") > 0)
-
-
 def pixel_value(data, channels, index) -> "F.Column":
     """The bytes of pixel ``index`` (0-based) as one unsigned integer, first byte highest."""
     start = index * channels + 1

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumicat.functions.locations import file_uri, is_remote
+from lumicat.operators.staging import open_filesystem
 
 MAX_REDIRECTS = 5
 MAX_BYTES = 100_000
@@ -197,6 +198,8 @@ def fetch_errors(resolved: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
 def fetch(locations: DataFrame, transport, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Fetch every distinct remote location once: ``image_url, status, content, error, final_url, hops``."""
     remote = locations.filter(is_remote("image_url")).select("image_url").distinct()
+    if isinstance(transport, HttpTransport):
+        transport = replace(transport, max_bytes=max_bytes)  # one limit, so that no cut body passes as whole
     return fetch_errors(transport.resolve(remote), max_bytes)
 
 
@@ -227,22 +230,38 @@ def read_files(locations: DataFrame, file_store: DataFrame) -> DataFrame:
 
 
 def scan_file_store(spark, root: str) -> DataFrame:
-    """A file store ``(path, modified_at, size_bytes, content)`` from a folder tree.
+    """A file store ``(path, modified_at, size_bytes, content)`` of all files in a folder tree.
 
-    Spark's file sources leave out names starting with ``_`` or ``.``; keep
-    such images in a table of this shape instead when they must be read.
+    Spark's own file sources leave out names starting with ``_`` or ``.``, so one
+    task lists the tree and passes the names on, and all tasks read the files.
+    ``root`` is a path or URI that every executor can read.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(
-            "path",
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
-    )
+    local = "://" not in root or root.startswith("file:")
+
+    def names(batches):
+        from pyarrow import fs
+
+        filesystem, top = open_filesystem(root)
+        for _ in batches:
+            waiting = [top]
+            while waiting:
+                entries = filesystem.get_file_info(fs.FileSelector(waiting.pop()))
+                waiting += [e.path for e in entries if e.type == fs.FileType.Directory]
+                files = [e for e in entries if e.type == fs.FileType.File]
+                yield pd.DataFrame({"name": [e.path for e in files], "modified_at": pd.to_datetime([e.mtime for e in files], utc=True), "size_bytes": [e.size for e in files]}).astype({"name": "object", "size_bytes": "int64"})
+
+    def contents(batches):
+        filesystem, _ = open_filesystem(root)
+        for pdf in batches:
+            for _, row in pdf.iterrows():
+                with filesystem.open_input_stream(row["name"]) as source:
+                    content = source.read()
+                path = "file:" + row["name"] if local else f"{root.split('://')[0]}://{row['name']}"
+                yield pd.DataFrame({"path": [path], "modified_at": [row["modified_at"]], "size_bytes": [row["size_bytes"]], "content": [content]})
+
+    found = spark.range(1, numPartitions=1).mapInPandas(names, "name string, modified_at timestamp, size_bytes long")
+    spread = found.repartition(spark.sparkContext.defaultParallelism, "name")
+    return spread.mapInPandas(contents, "path string, modified_at timestamp, size_bytes long, content binary")
 
 
 def obtain(locations: DataFrame, transport, file_store: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:

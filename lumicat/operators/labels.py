@@ -35,7 +35,7 @@ def check_labels(class_map: DataFrame, label_text: DataFrame) -> None:
     The offenders form a small list (at most the class count), so they are
     brought to the driver only to name them in the error.
     """
-    offenders = missing_labels(class_map, label_text).limit(10_000).collect()
+    offenders = missing_labels(class_map, label_text).collect()
     if offenders:
         raise MissingLabelsError([(r.node_id, r.uid) for r in offenders])
 

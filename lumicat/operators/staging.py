@@ -1,31 +1,17 @@
-"""Write image bytes to a shared folder, one file per key, from the executors.
+"""Files in a shared folder, named by a hex digest and grouped in two-character sub-folders.
 
-Files are named by a hex digest and grouped in two-character sub-folders.
-Each task writes to a temporary name and renames it into place, so a retried
-or repeated task leaves the same file; a file that already exists is kept.
-The folder may be any URI that ``pyarrow.fs`` understands (a local or
-mounted path, ``hdfs://``, ``s3://``, ``gs://``).
+The folder may be any URI that ``pyarrow.fs`` understands (a local or mounted
+path, ``hdfs://``, ``s3://``, ``gs://``).
 """
 
 from __future__ import annotations
 
-import uuid
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-STAGED_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("written", T.BooleanType()),
-    ]
-)
-
 
-def _filesystem(folder: str):
+def open_filesystem(folder: str):
     from pyarrow import fs
 
     if folder.startswith("file:"):
@@ -37,51 +23,13 @@ def _filesystem(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
-def staged_path(folder: str, key: str) -> str:
-    return f"{folder.rstrip('/')}/{key[:2]}/{key}"
-
-
-def stage_bytes(df: DataFrame, folder: str, key_col: str, content_col: str) -> DataFrame:
-    """Lazily write ``content_col`` under ``key_col`` names; one result row per input key.
-
-    Run an action on the result to write. Rows with NULL content are skipped.
-    """
-
-    def write(batches):
-        filesystem, root = _filesystem(folder)
-        made = set()
-        for pdf in batches:
-            out = []
-            for key, content in zip(pdf["__key"], pdf["__content"]):
-                if key is None or content is None:
-                    continue
-                sub = f"{root.rstrip('/')}/{key[:2]}"
-                target = f"{sub}/{key}"
-                written = False
-                if filesystem.get_file_info(target).type.name == "NotFound":
-                    if sub not in made:
-                        filesystem.create_dir(sub, recursive=True)
-                        made.add(sub)
-                    tmp = f"{sub}/.{key}.{uuid.uuid4().hex}.tmp"
-                    with filesystem.open_output_stream(tmp) as stream:
-                        stream.write(bytes(content))
-                    filesystem.move(tmp, target)
-                    written = True
-                out.append((key, len(content), written))
-            yield pd.DataFrame(out, columns=["key", "size_bytes", "written"])
-
-    return df.select(F.col(key_col).alias("__key"), F.col(content_col).alias("__content")).mapInPandas(
-        write, STAGED_SCHEMA
-    )
-
-
 def staged_files(spark, folder: str, with_content: bool = False) -> DataFrame:
     """``(key, size_bytes[, content])`` of the files in a staging folder.
 
     Spark lists the folder; without ``with_content`` no file bytes are read.
     An absent or empty folder gives an empty result.
     """
-    filesystem, root = _filesystem(folder)
+    filesystem, root = open_filesystem(folder)
     cols = [T.StructField("key", T.StringType()), T.StructField("size_bytes", T.LongType())]
     if with_content:
         cols.append(T.StructField("content", T.BinaryType()))

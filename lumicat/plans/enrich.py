@@ -52,11 +52,11 @@ def location_results(
     if "image_labels" in columns and dictionary_df is None:
         raise ValueError("a label dictionary is needed for image_labels")
     outcomes = run.location_outcomes()
-    run.prepare(palettes="palette" in columns, model=model if needs_model else None)
     if on_error == "fail":
         bad = outcomes.filter(F.col("image_error").isNotNull()).select("image_url", "image_error").limit(1).collect()
         if bad:
             raise ImageFailure(f"{bad[0].image_url}: {bad[0].image_error}")
+    run.prepare(palettes="palette" in columns, model=model if needs_model else None)
     out = outcomes
     if "palette" in columns:
         out = out.join(run.palettes(), "content_sha256", "left").withColumn(
@@ -82,18 +82,20 @@ MAX_HOT_LOCATIONS = 10_000
 def join_per_location(rows: DataFrame, results: DataFrame, hot_threshold: int = HOT_LOCATION_ROWS) -> DataFrame:
     """Left-join per-location ``results`` (unique ``image_url``) to catalog ``rows``.
 
-    Locations shared by at least ``hot_threshold`` rows are split off: there
-    are at most ``rows / hot_threshold`` of them, so their results are
-    broadcast and those rows never meet in one shuffle partition. All other
-    rows take the ordinary shuffle join. Rows with a NULL location keep NULL
-    results.
+    Locations shared by at least ``hot_threshold`` rows and by one row in
+    ``MAX_HOT_LOCATIONS`` are split off. There can be no more than
+    ``MAX_HOT_LOCATIONS`` of them, so their results are broadcast and those rows
+    never meet in one shuffle partition. Rows with a NULL location get NULL
+    results without a shuffle; all other rows take the ordinary shuffle join.
     """
-    counts = rows.filter(F.col("image_url").isNotNull()).groupBy("image_url").agg(F.count("*").alias("__n"))
-    hot = counts.filter(F.col("__n") >= hot_threshold).select("image_url")
-    # At most rows / hot_threshold keys qualify; past the cap keys take the shuffle path.
-    hot_keys = hot.limit(MAX_HOT_LOCATIONS).collect() if hot_threshold > 0 else []
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in results.schema.fields if f.name != "image_url"]
+    without = rows.filter(F.col("image_url").isNull()).select("*", *blank)
+    rows = rows.filter(F.col("image_url").isNotNull())
+    counts = rows.groupBy("image_url").agg(F.count("*").alias("__n"))
+    least = max(hot_threshold, -(-rows.count() // MAX_HOT_LOCATIONS))
+    hot_keys = counts.filter(F.col("__n") >= least).select("image_url").collect() if hot_threshold > 0 else []
     if not hot_keys:
-        return rows.join(results, "image_url", "left")
+        return rows.join(results, "image_url", "left").unionByName(without)
     keys = rows.sparkSession.createDataFrame([(r.image_url,) for r in hot_keys], "image_url string")
     hot_results = results.join(F.broadcast(keys), "image_url", "left_semi")
     is_hot = rows.join(F.broadcast(keys.withColumn("__hot", F.lit(True))), "image_url", "left")
@@ -101,7 +103,7 @@ def join_per_location(rows: DataFrame, results: DataFrame, hot_threshold: int =
     cold_rows = is_hot.filter(F.col("__hot").isNull()).drop("__hot")
     return hot_rows.join(F.broadcast(hot_results), "image_url", "left").unionByName(
         cold_rows.join(results, "image_url", "left")
-    )
+    ).unionByName(without)
 
 
 def enrich(

@@ -23,7 +23,7 @@ from lumicat.operators import decode as dec
 from lumicat.operators.fetch import MAX_BYTES, distinct_locations, obtain
 from lumicat.operators.inference import ModelSource, infer
 from lumicat.operators.palette import palettes
-from lumicat.operators.staging import _filesystem
+from lumicat.operators.staging import open_filesystem
 from lumicat.session import new_run_dir
 
 META_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ def _stage_and_describe(obtained: DataFrame, folder: str) -> DataFrame:
     )
 
     def run(batches):
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_filesystem(folder)
         made = set()
         for pdf in batches:
             sizes, heads = [], []
@@ -129,7 +129,7 @@ class ImageRun:
         def build():
             self.metadata()
             stage = f"{self.folder}/stage"
-            filesystem, root = _filesystem(stage)
+            filesystem, root = open_filesystem(stage)
             if filesystem.get_file_info(root).type.name == "NotFound":
                 return self.spark.createDataFrame([], dec.DECODED_SCHEMA)
             images = self.spark.read.format("image").option("recursiveFileLookup", "true").load(stage)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lumicat.functions.locations import is_remote
 from lumicat.operators.fetch import MAX_BYTES, fetch
-from lumicat.operators.staging import _filesystem, staged_files
+from lumicat.operators.staging import open_filesystem, staged_files
 from lumicat.plans.inputs import CatalogInputs
 from lumicat.session import new_run_dir
 
@@ -38,7 +38,7 @@ def _manifest_path(folder: str) -> str:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    filesystem, root = _filesystem(_manifest_path(folder))
+    filesystem, root = open_filesystem(_manifest_path(folder))
     if filesystem.get_file_info(root).type.name == "NotFound":
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(folder))
@@ -46,7 +46,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_bodies(fetched: DataFrame, folder: str) -> DataFrame:
     def run(batches):
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_filesystem(folder)
         made = set()
         for pdf in batches:
             sizes = []
@@ -92,11 +92,13 @@ def stage_remote(spark: SparkSession, locations: DataFrame, transport, folder: s
         .withColumn("url_sha256", F.sha2(F.col("image_url"), 256))
     )
     recorded = read_manifest(spark, folder).select("image_url")
-    on_disk = staged_files(spark, folder).select(F.col("key").alias("url_sha256"))
-    done = wanted.join(on_disk, "url_sha256", "left_semi").select("image_url").unionByName(recorded)
-    todo = wanted.join(done, "image_url", "left_anti")
+    missing = wanted.join(recorded, "image_url", "left_anti")
+    # A stop between writing a body and recording it leaves a file without a row; it is recorded now.
+    on_disk = staged_files(spark, folder).select(F.col("key").alias("url_sha256"), "size_bytes")
+    found = missing.join(on_disk, "url_sha256").select("image_url", "url_sha256", "size_bytes", F.lit(None).cast("string").alias("error"))
+    todo = missing.join(on_disk, "url_sha256", "left_anti")
     fetched = fetch(todo, transport, max_bytes).withColumn("url_sha256", F.sha2(F.col("image_url"), 256))
-    _write_bodies(fetched, folder).write.mode("append").parquet(_manifest_path(folder))
+    _write_bodies(fetched, folder).unionByName(found).write.mode("append").parquet(_manifest_path(folder))
     return staged_view(spark, wanted, folder)
 
 

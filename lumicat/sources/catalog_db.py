@@ -22,9 +22,11 @@ def jdbc_url(connection: str) -> str:
 
 def read_query_text(spark: SparkSession, query_path: str) -> str:
     """The query file's text with trailing white space removed (any Hadoop file system)."""
-    rows = spark.read.text(query_path, wholetext=True).collect()
+    rows = spark.read.text(query_path, wholetext=True).take(2)
     if not rows:
         raise FileNotFoundError(query_path)
+    if len(rows) > 1:
+        raise ValueError(f"{query_path} holds more than one query file")
     return rows[0].value.rstrip()
 
 

@@ -31,15 +31,15 @@ OUTPUT_COLUMNS = ["id", *CHANGE_COLUMNS, "changed_at", "palette", "features", "i
 
 
 def read_change_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The change feed as a stream of the Parquet files arriving in ``folder``."""
+    """The change feed as a stream of the Parquet files at ``path``: a folder in which they arrive, or one file."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # Streams take a single file only by a pattern; this one fits the path itself and nothing else.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def latest_per_id(changes: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_enrich_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     from lumicat.session import new_run_dir
 
     inputs = CatalogInputs(spark, root)
-    changes = read_change_stream(spark, root, inputs.tables.image_changes.schema, "image_changes.parquet")
+    changes = read_change_stream(spark, f"{root}/image_changes.parquet", inputs.tables.image_changes.schema)
     base = new_run_dir(spark, "stream-enrich")
     _run(stream_enrich(inputs, changes, f"{base}/table", f"{base}/checkpoint"))
     return current_table(spark, f"{base}/table")
@@ -118,7 +118,7 @@ def stream_stage_changed_images(spark: SparkSession, root: str) -> DataFrame:
     from lumicat.session import new_run_dir
 
     inputs = CatalogInputs(spark, root)
-    changes = read_change_stream(spark, root, inputs.tables.image_changes.schema, "image_changes.parquet")
+    changes = read_change_stream(spark, f"{root}/image_changes.parquet", inputs.tables.image_changes.schema)
     base = new_run_dir(spark, "stream-stage")
     _run(stream_stage(inputs, changes, f"{base}/stage", f"{base}/checkpoint"))
     return staged_table(spark, f"{base}/stage")
