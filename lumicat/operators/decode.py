@@ -13,6 +13,8 @@ locations only after they are reduced to a few values per image.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,72 +50,16 @@ def with_digest(obtained: DataFrame) -> DataFrame:
     )
 
 
-def pixel_value(data, channels, index) -> "F.Column":
-    """The bytes of pixel ``index`` (0-based) as one unsigned integer, first byte highest."""
-    start = index * channels + 1
-    return F.conv(F.hex(_slice(data, start, channels)), 16, 10).cast("bigint")
+def image_channels(width: int, height: int, channels: int, data: bytes) -> tuple[np.ndarray, np.ndarray | None]:
+    """``(h, w, 3)`` RGB and ``(h, w)`` alpha (None without alpha) from the image source's grey or BGR(A) bytes."""
+    arr = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
+    if channels == 1:
+        return np.repeat(arr, 3, axis=2), None
+    return arr[:, :, [2, 1, 0]], arr[:, :, 3] if channels == 4 else None
 
 
-def _slice(data, start, length):
-    """Binary ``substring`` with column start and length (constant time on bytes)."""
-    return F.call_function("substring", data, start, length)
-
-
-def rgba(value, channels):
-    """``(r, g, b, a)`` from a pixel value of the image source (grey, BGR or BGRA bytes)."""
-
-    def byte(shift):
-        return F.shiftright(value, shift).bitwiseAND(F.lit(255))
-
-    grey = channels == 1
-    four = channels == 4
-    r = F.when(grey, value).when(four, byte(8)).otherwise(byte(0))
-    g = F.when(grey, value).when(four, byte(16)).otherwise(byte(8))
-    b = F.when(grey, value).when(four, byte(24)).otherwise(byte(16))
-    a = F.when(four, byte(0)).otherwise(F.lit(255))
-    return r.cast("int"), g.cast("int"), b.cast("int"), a.cast("int")
-
-
-def channel_sums(decoded: DataFrame) -> DataFrame:
-    """Add ``sum_r``, ``sum_g``, ``sum_b`` over all pixels, without exploding rows."""
-    n = F.col("width") * F.col("height")
-    ch = F.col("channels")
-
-    def total(which):
-        def step(acc, i):
-            return acc + rgba(pixel_value(F.col("data"), ch, i), ch)[which].cast("bigint")
-
-        return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0).cast("bigint"), step)
-
-    return decoded.withColumn("sum_r", total(0)).withColumn("sum_g", total(1)).withColumn("sum_b", total(2))
-
-
-def pixels(decoded: DataFrame, quality: int = 1) -> DataFrame:
-    """One row per sampled pixel: ``content_sha256, idx, x, y, r, g, b, a``.
-
-    Every ``quality``-th pixel in row order is kept. Grey images give equal
-    red, green and blue; images without alpha give ``a = 255``. Aggregate the
-    result in the same stage (Spark does so before any shuffle).
-    """
-    n = F.col("width") * F.col("height")
-    exploded = decoded.select(
-        "content_sha256",
-        "width",
-        "channels",
-        "data",
-        F.explode(F.sequence(F.lit(0), n - 1, F.lit(int(quality)))).alias("idx"),
-    )
-    value = exploded.select(
-        "content_sha256", "idx", "width", "channels", pixel_value(F.col("data"), F.col("channels"), F.col("idx")).alias("v")
-    )
-    r, g, b, a = rgba(F.col("v"), F.col("channels"))
-    return value.select(
-        "content_sha256",
-        "idx",
-        (F.col("idx") % F.col("width")).alias("x"),
-        F.floor(F.col("idx") / F.col("width")).cast("int").alias("y"),
-        r.alias("r"),
-        g.alias("g"),
-        b.alias("b"),
-        a.alias("a"),
-    )
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def channel_sums(width: pd.Series, height: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
+    """Sums of red, green and blue over all pixels of each image."""
+    images = (image_channels(*image)[0] for image in zip(width, height, channels, data))
+    return pd.Series([rgb.reshape(-1, 3).sum(axis=0, dtype="int64").tolist() for rgb in images], dtype=object)

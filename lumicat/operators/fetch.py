@@ -55,10 +55,6 @@ def distinct_locations(catalog: DataFrame, col: str = "image_url") -> DataFrame:
     )
 
 
-def _is_redirect(status: str = "status", location: str = "location"):
-    return F.col(status).between(300, 399) & F.col(location).isNotNull()
-
-
 @dataclass
 class TableTransport:
     """Answers request ``u`` with the response-table row whose ``url`` equals ``u``."""
@@ -67,35 +63,32 @@ class TableTransport:
     max_redirects: int = MAX_REDIRECTS
 
     def resolve(self, requests: DataFrame) -> DataFrame:
-        meta = self.responses.select(
-            F.col("url").alias("__url"), F.col("status").cast("int").alias("status"), "location"
+        """Follow each request with one join for each hop and one for the final body."""
+        answers = self.responses.select(
+            F.col("url").alias("__url"), F.col("status").cast("int").alias("__status"), F.col("location").alias("__location")
         )
-        cur = requests.select("image_url", F.col("image_url").alias("req"), F.lit(0).alias("hops"))
-        finished = []
-        for hop in range(self.max_redirects + 1):
-            answered = cur.join(meta, cur["req"] == meta["__url"], "left").drop("__url")
-            last = hop == self.max_redirects
-            if last:
-                finished.append(answered.withColumn("too_many_redirects", F.coalesce(_is_redirect(), F.lit(False))))
-            else:
-                finished.append(
-                    answered.filter(~F.coalesce(_is_redirect(), F.lit(False))).withColumn(
-                        "too_many_redirects", F.lit(False)
-                    )
-                )
-                cur = answered.filter(_is_redirect()).select(
-                    "image_url", F.col("location").alias("req"), (F.col("hops") + 1).alias("hops")
-                )
-        resolved = finished[0]
-        for part in finished[1:]:
-            resolved = resolved.unionByName(part)
-        resolved = resolved.select(
+        rows = requests.select(
             "image_url",
-            F.col("req").alias("final_url"),
-            F.col("hops").cast("int").alias("hops"),
-            F.col("status").alias("final_status"),
-            "too_many_redirects",
+            F.col("image_url").alias("final_url"),
+            F.lit(0).alias("hops"),
+            F.lit(None).cast("int").alias("final_status"),
+            F.lit(False).alias("redirected"),
+            F.lit(True).alias("open"),
         )
+        for hop in range(self.max_redirects + 1):
+            # Finished requests get keys of their own that match nothing, so they stay spread out.
+            key = F.when(F.col("open"), F.col("final_url")).otherwise(F.concat(F.lit("\0"), F.col("image_url")))
+            redirected = F.col("open") & F.coalesce(F.col("__status").between(300, 399) & F.col("__location").isNotNull(), F.lit(False))
+            follow = redirected & F.lit(hop < self.max_redirects)
+            rows = rows.withColumn("__key", key).join(answers, F.col("__key") == F.col("__url"), "left").select(
+                "image_url",
+                F.when(follow, F.col("__location")).otherwise(F.col("final_url")).alias("final_url"),
+                (F.col("hops") + follow.cast("int")).alias("hops"),
+                F.when(F.col("open"), F.col("__status")).otherwise(F.col("final_status")).alias("final_status"),
+                redirected.alias("redirected"),
+                follow.alias("open"),
+            )
+        resolved = rows.withColumnRenamed("redirected", "too_many_redirects").drop("open")
         bodies = self.responses.select(F.col("url").alias("__final"), F.col("body"))
         ok = F.col("final_status").between(200, 299) & ~F.col("too_many_redirects")
         with_body = resolved.join(bodies, (resolved["final_url"] == bodies["__final"]) & ok, "left")

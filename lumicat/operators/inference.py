@@ -32,20 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from lumicat.operators.decode import image_channels
+
 # One value per image: [features, scores], split into two columns afterwards.
 OUTPUT_TYPE = T.ArrayType(T.ArrayType(T.FloatType()))
 
 _LOADED: dict = {}
 
 
-def image_rgb(width: int, height: int, channels: int, data: bytes) -> np.ndarray:
-    """``(h, w, 3)`` uint8 RGB from the image source's BGR(A)/grey bytes."""
-    arr = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
-    if channels == 1:
-        return np.repeat(arr, 3, axis=2)
-    return arr[:, :, [2, 1, 0]]
-
-
 class QuadrantModel:
     """The stand-in network: quadrant channel means and modular class scores."""
 
@@ -85,20 +79,22 @@ class QuadrantModel:
             sums[:, ch] = np.bincount(q.ravel(), weights=rgb[:, :, ch].ravel().astype(np.int64), minlength=4)
         return sums.reshape(12), counts
 
-    def predict(self, rgb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        s, counts = self.quadrant_sums(rgb)
-        per = np.repeat(counts, 3)
-        features = np.where(per > 0, s / np.maximum(per, 1), 0.0).astype(np.float32)
-        raw = self.offset + (self.coefficients @ s) % self.modulus
-        scores = (raw / raw.sum()).astype(np.float32)
-        return features, scores
+    def predict(self, images: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Embeddings and scores of several RGB images, one row each."""
+        sums, counts = (np.stack(part) for part in zip(*map(self.quadrant_sums, images)))
+        per = np.repeat(counts, 3, axis=1)
+        features = np.where(per > 0, sums / np.maximum(per, 1), 0.0).astype(np.float32)
+        raw = self.offset + (sums @ self.coefficients.T) % self.modulus
+        return features, (raw / raw.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 class OnnxModel:
     """A real network in ONNX form with an image input and two outputs.
 
     ``input_size`` is the square size the network expects; pixels are scaled
-    to 0..1 in NCHW order. ``outputs`` names the embedding and score tensors.
+    to 0..1 in NCHW order. ``outputs`` names the embedding and score tensors,
+    whose dimensions of size one are dropped. A network with a fixed batch
+    dimension gets that many images at a time.
     """
 
     kind = "onnx"
@@ -109,36 +105,55 @@ class OnnxModel:
         options = ort.SessionOptions()
         options.intra_op_num_threads = 1
         self.session = ort.InferenceSession(blob, options)
-        self.input_name = self.session.get_inputs()[0].name
+        first = self.session.get_inputs()[0]
+        self.input_name = first.name
+        self.fixed_batch = first.shape[0] if first.shape and isinstance(first.shape[0], int) else None
         self.input_size = input_size
         self.outputs = list(outputs)
 
-    def predict(self, rgb: np.ndarray):
+    def _resized(self, rgb: np.ndarray) -> np.ndarray:
         h, w, _ = rgb.shape
-        ys = (np.arange(self.input_size) * h // self.input_size).clip(0, h - 1)
-        xs = (np.arange(self.input_size) * w // self.input_size).clip(0, w - 1)
-        x = rgb[ys][:, xs].astype(np.float32).transpose(2, 0, 1)[None] / 255.0
-        feats, scores = self.session.run(self.outputs, {self.input_name: x})
-        return np.squeeze(feats).astype(np.float32), np.squeeze(scores).astype(np.float32)
+        steps = np.arange(self.input_size)
+        return rgb[steps * h // self.input_size][:, steps * w // self.input_size].transpose(2, 0, 1)
+
+    def predict(self, images: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Embeddings and scores of several RGB images, one row each."""
+        x = np.stack([self._resized(rgb) for rgb in images]).astype(np.float32) / np.float32(255)
+        step = self.fixed_batch or len(x)
+        parts = []
+        for start in range(0, len(x), step):
+            part = x[start : start + step]
+            padded = np.concatenate([part, np.zeros((step - len(part), *x.shape[1:]), np.float32)])
+            got = self.session.run(self.outputs, {self.input_name: padded})
+            parts.append([np.asarray(v, np.float32).reshape(step, -1)[: len(part)] for v in got])
+        features, scores = (np.concatenate(column) for column in zip(*parts))
+        return features, scores
 
 
 LOADERS = {"quadrant": QuadrantModel.from_bytes, "onnx": OnnxModel}
+# Images in one forward pass; bounds the memory of the stacked inputs.
+IMAGES_PER_PASS = 64
 
 
 @dataclass(frozen=True)
 class ModelSource:
-    """Where workers get a model: a broadcast of its bytes, or a file path."""
+    """Where workers get a model: a broadcast of its bytes, or a file path.
+
+    ``options`` are passed to the model's loader, such as ``input_size`` and
+    ``outputs`` of an ONNX network.
+    """
 
     kind: str
     broadcast: object = None
     path: str | None = None
     digest: str | None = None
+    options: tuple = ()
 
     def identity(self):
         if self.broadcast is not None:
-            return (self.kind, "broadcast", self.digest)
+            return (self.kind, self.options, "broadcast", self.digest)
         stat = os.stat(self.path)
-        return (self.kind, "file", self.path, stat.st_mtime_ns, stat.st_size)
+        return (self.kind, self.options, "file", self.path, stat.st_mtime_ns, stat.st_size)
 
     def blob(self) -> bytes:
         if self.broadcast is not None:
@@ -147,14 +162,14 @@ class ModelSource:
             return fh.read()
 
 
-def ship_bytes(spark: SparkSession, blob: bytes, kind: str = "quadrant") -> ModelSource:
+def ship_bytes(spark: SparkSession, blob: bytes, kind: str = "quadrant", **options) -> ModelSource:
     """Send weight bytes to the executors once, as a broadcast."""
-    return ModelSource(kind=kind, broadcast=spark.sparkContext.broadcast(blob), digest=model_digest(blob))
+    return ModelSource(kind=kind, broadcast=spark.sparkContext.broadcast(blob), digest=model_digest(blob), options=tuple(options.items()))
 
 
-def from_file(path: str, kind: str = "quadrant") -> ModelSource:
+def from_file(path: str, kind: str = "quadrant", **options) -> ModelSource:
     """Weights read from ``path`` on each worker (a shared or shipped file)."""
-    return ModelSource(kind=kind, path=path)
+    return ModelSource(kind=kind, path=path, options=tuple(options.items()))
 
 
 def load(source: ModelSource):
@@ -163,7 +178,7 @@ def load(source: ModelSource):
     model = _LOADED.get(key)
     if model is not None:
         return model, False
-    model = LOADERS[source.kind](source.blob())
+    model = LOADERS[source.kind](source.blob(), **dict(source.options))
     _LOADED[key] = model
     return model, True
 
@@ -172,25 +187,32 @@ def model_digest(blob: bytes) -> str:
     return hashlib.sha256(blob).hexdigest()
 
 
-def inference_udf(source: ModelSource, load_counter=None):
-    """Pandas UDF ``(width, height, channels, data) -> [features, scores]``."""
+def inference_udf(source: ModelSource, load_counter=None, pass_counter=None):
+    """Pandas UDF ``(width, height, channels, data) -> [features, scores]``.
+
+    Up to ``IMAGES_PER_PASS`` images share a forward pass. The counters are
+    optional accumulators of model loads and forward passes.
+    """
 
     def infer(width: pd.Series, height: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
         model, loaded_now = load(source)
         if load_counter is not None and loaded_now:
             load_counter.add(1)
+        images = list(zip(width, height, channels, data))
         out = []
-        for w, h, c, d in zip(width, height, channels, data):
-            f, s = model.predict(image_rgb(int(w), int(h), int(c), d))
-            out.append([f.tolist(), s.tolist()])
-        return pd.Series(out)
+        for start in range(0, len(images), IMAGES_PER_PASS):
+            features, scores = model.predict([image_channels(*i)[0] for i in images[start : start + IMAGES_PER_PASS]])
+            out += [[f, s] for f, s in zip(features.tolist(), scores.tolist())]
+            if pass_counter is not None:
+                pass_counter.add(1)
+        return pd.Series(out, dtype=object)
 
     return pandas_udf(infer, OUTPUT_TYPE).asNondeterministic()
 
 
-def infer(decoded: DataFrame, source: ModelSource, load_counter=None) -> DataFrame:
+def infer(decoded: DataFrame, source: ModelSource, load_counter=None, pass_counter=None) -> DataFrame:
     """``(content_sha256, features, scores)``: one model pass per decoded content."""
-    udf = inference_udf(source, load_counter)
+    udf = inference_udf(source, load_counter, pass_counter)
     out = decoded.select("content_sha256", udf("width", "height", "channels", "data").alias("__out"))
     return out.select(
         "content_sha256",

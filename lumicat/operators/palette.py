@@ -1,13 +1,12 @@
-"""Dominant colours by median cut, as Spark aggregations and windows.
+"""Dominant colours by median cut, one pass over each image.
 
 Steps, for ``color_count`` colours and ``quality`` sampling:
 
 1. Sample every ``quality``-th pixel; drop alpha below 128 and near-white
    (all channels above 250).
-2. Histogram per image on 5-bit cells ``(r>>3, g>>3, b>>3)`` with exact
-   channel sums. This runs in the decode stage, so only aggregated cells are
-   shuffled. All cells start in box 0.
-3. ``color_count - 1`` rounds. Each image picks, among boxes of two or more
+2. Histogram on 5-bit cells ``(r>>3, g>>3, b>>3)`` with exact channel sums.
+   All cells start in box 0.
+3. ``color_count - 1`` rounds. Each picks, among boxes of two or more
    cells, the largest population, or from ``ceil(0.75 * color_count)`` boxes
    on the largest population times bounding volume in cells; ties take the
    lowest box id.
@@ -17,11 +16,8 @@ Steps, for ``color_count`` colours and ``quality`` sampling:
 5. A box's colour is the floor of its mean per channel; colours are ordered
    by population descending, then ``(r, g, b)``.
 
-Each image has at most 32,768 cells, so every per-image window is bounded.
-The cut itself runs per image on its bounded cell group with NumPy; the
-same rounds are also available as pure aggregations and windows
-(:func:`median_cut_windows`), which write the cell table to the shared
-folder between rounds to keep the plan short.
+An image has at most 32,768 cells. Everything happens in the task that decodes
+the image, so no pixel and no cell is ever shuffled.
 """
 
 from __future__ import annotations
@@ -30,121 +26,22 @@ import math
 
 import numpy as np
 import pandas as pd
-
-from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumicat.operators.decode import pixels
-from lumicat.session import new_run_dir
-
-AXES = ("cr", "cg", "cb")
-
-
-def cell_histogram(decoded: DataFrame, quality: int = 1) -> DataFrame:
-    """``(content_sha256, cr, cg, cb, cnt, sr, sg, sb)`` of the usable pixels."""
-    px = pixels(decoded, quality).filter(
-        (F.col("a") >= 128) & ~((F.col("r") > 250) & (F.col("g") > 250) & (F.col("b") > 250))
-    )
-    return px.groupBy(
-        "content_sha256",
-        F.shiftright("r", 3).alias("cr"),
-        F.shiftright("g", 3).alias("cg"),
-        F.shiftright("b", 3).alias("cb"),
-    ).agg(
-        F.count("*").alias("cnt"),
-        F.sum("r").alias("sr"),
-        F.sum("g").alias("sg"),
-        F.sum("b").alias("sb"),
-    )
-
-
-def _materialize(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
-    path = f"{folder}/{name}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _split_round(cells: DataFrame, round_no: int, color_count: int) -> DataFrame:
-    stats = cells.groupBy("content_sha256", "box").agg(
-        F.sum("cnt").alias("pop"),
-        F.count("*").alias("ncells"),
-        *[F.min(a).alias(f"min_{a}") for a in AXES],
-        *[F.max(a).alias(f"max_{a}") for a in AXES],
-    )
-    use_volume = round_no >= math.ceil(0.75 * color_count)
-    vol = F.lit(1).cast("bigint")
-    for a in AXES:
-        vol = vol * (F.col(f"max_{a}") - F.col(f"min_{a}") + 1)
-    priority = F.col("pop") * vol if use_volume else F.col("pop")
-    pick = Window.partitionBy("content_sha256").orderBy(priority.desc(), F.col("box").asc())
-    er, eg, eb = [F.col(f"max_{a}") - F.col(f"min_{a}") for a in AXES]
-    axis = F.when((er >= eg) & (er >= eb), 0).when(eg >= eb, 1).otherwise(2)
-    chosen = (
-        stats.filter(F.col("ncells") >= 2)
-        .withColumn("__rank", F.row_number().over(pick))
-        .filter(F.col("__rank") == 1)
-        .withColumn("axis", axis)
-        .select(
-            "content_sha256",
-            "box",
-            "axis",
-            "pop",
-            F.element_at(F.array(*[F.col(f"max_{a}") for a in AXES]), F.col("axis") + 1).alias("axis_max"),
-        )
-    )
-
-    def coord(df_axis):
-        return F.element_at(F.array(*[F.col(a) for a in AXES]), df_axis + 1)
+from lumicat.operators.decode import image_channels
 
-    members = cells.join(chosen, ["content_sha256", "box"], "inner").withColumn("coord", coord(F.col("axis")))
-    per_coord = members.groupBy("content_sha256", "pop", "axis_max", "coord").agg(F.sum("cnt").alias("c"))
-    running = Window.partitionBy("content_sha256").orderBy("coord").rowsBetween(Window.unboundedPreceding, 0)
-    cuts = (
-        per_coord.withColumn("cum", F.sum("c").over(running))
-        .filter(2 * F.col("cum") >= F.col("pop"))
-        .groupBy("content_sha256", "axis_max")
-        .agg(F.min("coord").alias("first"))
-        .select("content_sha256", F.least("first", F.col("axis_max") - 1).alias("cut"))
-    )
-    plan = chosen.select("content_sha256", F.col("box").alias("__box"), "axis").join(cuts, "content_sha256")
-    plan = plan.withColumnRenamed("content_sha256", "__sha")
-    joined = cells.join(
-        plan, (cells["content_sha256"] == plan["__sha"]) & (cells["box"] == plan["__box"]), "left"
-    ).drop("__sha")
-    moved = F.col("cut").isNotNull() & (coord(F.col("axis")) > F.col("cut"))
-    return joined.withColumn("box", F.when(moved, F.lit(round_no)).otherwise(F.col("box"))).drop(
-        "__box", "axis", "cut"
-    )
 
-
-def median_cut_windows(spark: SparkSession, cells: DataFrame, color_count: int = 6, work_folder: str | None = None) -> DataFrame:
-    """``(content_sha256, palette array<array<int>>)`` from a cell histogram, with windows only.
-
-    Each round is a few aggregations, windows and joins over the cell table;
-    it is the declarative form of :func:`median_cut` and gives the same
-    palettes. Images with no usable pixels have no cells and give no row.
-    """
-    if color_count < 1:
-        raise ValueError("color_count must be at least 1")
-    folder = work_folder or new_run_dir(spark, "palette")
-    current = _materialize(spark, cells.withColumn("box", F.lit(0)), folder, "round-0")
-    for round_no in range(1, color_count):
-        current = _materialize(spark, _split_round(current, round_no, color_count), folder, f"round-{round_no}")
-    colours = current.groupBy("content_sha256", "box").agg(
-        F.sum("cnt").alias("pop"), F.sum("sr").alias("sr"), F.sum("sg").alias("sg"), F.sum("sb").alias("sb")
-    )
-    colours = colours.select(
-        "content_sha256",
-        F.struct(
-            (-F.col("pop")).alias("neg_pop"),
-            F.floor(F.col("sr") / F.col("pop")).cast("int").alias("r"),
-            F.floor(F.col("sg") / F.col("pop")).cast("int").alias("g"),
-            F.floor(F.col("sb") / F.col("pop")).cast("int").alias("b"),
-        ).alias("colour"),
-    )
-    return colours.groupBy("content_sha256").agg(
-        F.transform(F.sort_array(F.collect_list("colour")), lambda c: F.array(c["r"], c["g"], c["b"])).alias("palette")
-    )
+def colour_cells(rgb: np.ndarray, alpha: np.ndarray | None, quality: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells ``(n, 3)``, pixel counts ``(n,)`` and channel sums ``(n, 3)`` of the usable pixels."""
+    pixels = rgb.reshape(-1, 3)[::quality]
+    usable = ~(pixels > 250).all(axis=1)
+    if alpha is not None:
+        usable &= alpha.reshape(-1)[::quality] >= 128
+    pixels = pixels[usable].astype(np.int64)
+    keys = (pixels >> 3) @ np.array([1024, 32, 1])
+    found, cell, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    sums = np.stack([np.bincount(cell, weights=pixels[:, c], minlength=len(found)) for c in range(3)], axis=1)
+    return np.stack([found >> 10, (found >> 5) & 31, found & 31], axis=1), counts, sums.astype(np.int64)
 
 
 def _cut_cells(cells: np.ndarray, cnt: np.ndarray, sums: np.ndarray, color_count: int) -> list[list[int]]:
@@ -182,36 +79,14 @@ def _cut_cells(cells: np.ndarray, cnt: np.ndarray, sums: np.ndarray, color_count
     return [[r, g, bl] for _, r, g, bl in sorted(colours)]
 
 
-CELL_FIELDS = ("cr", "cg", "cb", "cnt", "sr", "sg", "sb")
-
-
-def median_cut(cells: DataFrame, color_count: int = 6) -> DataFrame:
-    """``(content_sha256, palette array<array<int>>)``: each image's cells cut in one task.
-
-    The cell table is grouped once by image into one packed integer array
-    per image (at most 32,768 cells, so bounded), and an Arrow-batched
-    pandas UDF cuts many images per batch with NumPy.
-    """
-    if color_count < 1:
-        raise ValueError("color_count must be at least 1")
+def palette(color_count: int = 6, quality: int = 1):
+    """Pandas UDF ``(width, height, channels, data) -> palette``; ``[]`` when no pixel is usable."""
+    if color_count < 1 or quality < 1:
+        raise ValueError("color_count and quality must be at least 1")
 
     @F.pandas_udf("array<array<int>>")
-    def cut(packed: pd.Series) -> pd.Series:
-        out = []
-        for flat in packed:
-            m = np.asarray(flat, dtype=np.int64).reshape(-1, len(CELL_FIELDS))
-            out.append(_cut_cells(m[:, 0:3], m[:, 3], m[:, 4:7], color_count))
-        return pd.Series(out)
-
-    packed = cells.groupBy("content_sha256").agg(
-        F.flatten(F.collect_list(F.array(*[F.col(c).cast("bigint") for c in CELL_FIELDS]))).alias("packed")
-    )
-    return packed.select("content_sha256", cut("packed").alias("palette"))
-
+    def cut(width: pd.Series, height: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
+        images = (image_channels(*image) for image in zip(width, height, channels, data))
+        return pd.Series([_cut_cells(*colour_cells(rgb, alpha, quality), color_count) for rgb, alpha in images], dtype=object)
 
-def palettes(spark: SparkSession, decoded: DataFrame, color_count: int = 6, quality: int = 1) -> DataFrame:
-    """``(content_sha256, palette)`` for every decoded content; ``[]`` when no pixel is usable."""
-    found = median_cut(cell_histogram(decoded, quality), color_count)
-    return decoded.select("content_sha256").join(found, "content_sha256", "left").select(
-        "content_sha256", F.coalesce(F.col("palette"), F.array().cast("array<array<int>>")).alias("palette")
-    )
+    return cut

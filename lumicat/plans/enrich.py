@@ -24,6 +24,8 @@ from lumicat.operators.inference import ModelSource
 from lumicat.plans.images import ImageRun
 
 ALL_COLUMNS = ("palette", "features", "image_labels")
+
+
 def empty_palette():
     return F.array().cast("array<array<int>>")
 
@@ -51,12 +53,14 @@ def location_results(
         raise ValueError("a model is needed for features or image_labels")
     if "image_labels" in columns and dictionary_df is None:
         raise ValueError("a label dictionary is needed for image_labels")
+    if on_error == "null":
+        run.reduced(palettes="palette" in columns, model=model if needs_model else None)  # everything in one pass
     outcomes = run.location_outcomes()
     if on_error == "fail":
         bad = outcomes.filter(F.col("image_error").isNotNull()).select("image_url", "image_error").limit(1).collect()
         if bad:
             raise ImageFailure(f"{bad[0].image_url}: {bad[0].image_error}")
-    run.prepare(palettes="palette" in columns, model=model if needs_model else None)
+        run.reduced(palettes="palette" in columns, model=model if needs_model else None)
     out = outcomes
     if "palette" in columns:
         out = out.join(run.palettes(), "content_sha256", "left").withColumn(

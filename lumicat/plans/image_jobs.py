@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumicat.functions.locations import file_uri, is_remote, url_host
-from lumicat.functions.ranking import best_class
 from lumicat.functions.storage_json import features_json, palette_json
-from lumicat.operators import decode as dec
 from lumicat.operators import labels
 from lumicat.operators.fetch import distinct_locations, fetch, read_files
 from lumicat.operators.inference import QuadrantModel, from_file, ship_bytes
@@ -53,28 +51,28 @@ def fetch_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_report(run) -> DataFrame:
     """Per obtained location: ``decodable`` with size, channels and channel sums."""
-    sums = dec.channel_sums(run.decoded()).select("content_sha256", "width", "height", "channels", "sum_r", "sum_g", "sum_b")
-    located = run.decodable_locations().join(sums, "content_sha256", "left")
-    cols = ["width", "height", "channels", "sum_r", "sum_g", "sum_b"]
-    return located.select(
-        "image_url", "decodable", *[F.when(F.col("decodable"), F.col(c)).alias(c) for c in cols], "size_bytes", "head_hex"
+    images = run.reduced(sums=True).select(
+        "content_sha256", "width", "height", "channels", *[F.col("sums")[i].alias(f"sum_{c}") for i, c in enumerate("rgb")]
     )
+    located = run.location_outcomes().filter(F.col("error").isNull()).join(images, "content_sha256", "left")
+    cols = ["width", "height", "channels", "sum_r", "sum_g", "sum_b"]
+    return located.select("image_url", "decodable", *[F.when(F.col("decodable"), F.col(c)).alias(c) for c in cols])
 
 
 def image_decode(spark: SparkSession, root: str) -> DataFrame:
     run = CatalogInputs(spark, root).image_run()
-    return decode_report(run).drop("size_bytes", "head_hex")
+    return decode_report(run)
 
 
 def image_dimensions_profile(spark: SparkSession, root: str) -> DataFrame:
     run = CatalogInputs(spark, root).image_run()
-    ok = decode_report(run).filter("decodable")
-    return ok.groupBy("width", "height", "channels").agg(F.countDistinct("image_url").alias("images"))
+    ok = run.location_outcomes().filter("decodable").join(run.reduced(), "content_sha256")
+    return ok.groupBy("width", "height", "channels").agg(F.count("*").alias("images"))
 
 
 def undecodable_images_report(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
-    bad = inputs.image_run().decodable_locations().filter(~F.col("decodable"))
+    bad = inputs.image_run().location_outcomes().filter(F.col("image_error") == "undecodable")
     return bad.join(rows_per_location(inputs.catalog()), "image_url", "left").select(
         "image_url", "size_bytes", "head_hex", F.coalesce("catalog_rows", F.lit(0)).cast("bigint").alias("catalog_rows")
     )
@@ -106,9 +104,10 @@ def catalog_image_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_content_dedup(spark: SparkSession, root: str) -> DataFrame:
-    meta = CatalogInputs(spark, root).image_run().metadata().filter(F.col("error").isNull())
+    obtained = CatalogInputs(spark, root).image_run().obtained().filter(F.col("error").isNull())
     return (
-        meta.groupBy("content_sha256")
+        obtained.select("image_url", F.sha2("content", 256).alias("content_sha256"))
+        .groupBy("content_sha256")
         .agg(F.count("*").alias("n_locations"), F.sort_array(F.collect_list("image_url")).alias("image_urls"))
         .filter(F.col("n_locations") >= 2)
     )
@@ -143,15 +142,17 @@ def inference_error_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def color_palette(spark: SparkSession, root: str) -> DataFrame:
     run = CatalogInputs(spark, root).image_run()
+    found = run.palettes()
     got = run.location_outcomes().filter(F.col("error").isNull())
-    return got.join(run.palettes(), "content_sha256", "left").select(
+    return got.join(found, "content_sha256", "left").select(
         "image_url", F.when(F.col("decodable"), F.col("palette")).otherwise(empty_palette()).alias("palette")
     )
 
 
 def catalog_palettes(catalog: DataFrame, run, hot_threshold: int | None = None) -> DataFrame:
     """Palette per catalog row: ``[]`` for unreadable files and undecodable bytes, NULL for failed fetches."""
-    per_loc = run.location_outcomes().join(run.palettes(), "content_sha256", "left").select(
+    found = run.palettes()
+    per_loc = run.location_outcomes().join(found, "content_sha256", "left").select(
         "image_url",
         F.when(F.col("decodable"), F.col("palette"))
         .when(F.col("error").isNull() | ~F.col("is_remote"), empty_palette())
@@ -169,8 +170,9 @@ def palette_for_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def _decodable_outputs(inputs: CatalogInputs, run=None, model=None) -> DataFrame:
     run = run or inputs.image_run()
+    outputs = run.model_outputs(model or inputs.model())
     located = run.location_outcomes().filter("decodable").select("image_url", "content_sha256")
-    return located.join(run.model_outputs(model or inputs.model()), "content_sha256", "inner")
+    return located.join(outputs, "content_sha256", "inner")
 
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +201,7 @@ def model_broadcast_inference(spark: SparkSession, root: str, model_file: str |
 def array_columns_json(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     run = inputs.image_run()
+    run.reduced(palettes=True, model=inputs.model())
     out = _decodable_outputs(inputs, run).join(run.palettes(), "content_sha256", "left")
     return out.select(
         "image_url",

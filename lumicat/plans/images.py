@@ -3,9 +3,9 @@
 The run works on the distinct locations of a catalog. It obtains bytes
 (fetch for remote, file store for local), and in a single pass over the bytes
 writes each complete content to a staging folder under its SHA-256 and
-records a small metadata row per location. The staged folder is then decoded
-by Spark's image source, and palettes and model outputs are computed per
-distinct content. Results reach locations and catalog rows through joins on
+records a small metadata row per location. The staged files are then decoded
+by Spark's image source, and one pass over them computes the palettes, channel
+sums and model outputs that are asked for. Results reach locations and catalog rows through joins on
 small, already-reduced tables.
 """
 
@@ -14,15 +14,14 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumicat.operators import decode as dec
 from lumicat.operators.fetch import MAX_BYTES, distinct_locations, obtain
-from lumicat.operators.inference import ModelSource, infer
-from lumicat.operators.palette import palettes
+from lumicat.operators.inference import ModelSource, inference_udf
+from lumicat.operators.palette import palette
 from lumicat.operators.staging import open_filesystem
 from lumicat.session import new_run_dir
 
@@ -80,7 +79,13 @@ def _stage_and_describe(obtained: DataFrame, folder: str) -> DataFrame:
 
 
 class ImageRun:
-    """Image work for one catalog; each step runs at most once per run."""
+    """Image work for one catalog; each step runs at most once per run.
+
+    ``store`` is the folder of staged contents. Runs over the same images can
+    share one: contents it already holds are not written again. Each pass over
+    the images reads sub-folders of about ``files_per_listing`` files in turn, so
+    Spark never lists the whole store at once.
+    """
 
     def __init__(
         self,
@@ -92,6 +97,8 @@ class ImageRun:
         folder: str | None = None,
         color_count: int = 6,
         quality: int = 1,
+        store: str | None = None,
+        files_per_listing: int = 100_000,
     ):
         self.spark = spark
         self.catalog = catalog
@@ -101,109 +108,111 @@ class ImageRun:
         self.folder = folder or new_run_dir(spark, "image-run")
         self.color_count = color_count
         self.quality = quality
-        self._cache: dict = {}
-
-    def _once(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
-        return self._cache[name]
+        self.store = store or f"{self.folder}/stage"
+        self.files_per_listing = files_per_listing
+        self._metadata: DataFrame | None = None
+        self._reduced: dict = {}
 
     @property
     def locations(self) -> DataFrame:
         return distinct_locations(self.catalog)
 
+    def obtained(self) -> DataFrame:
+        """Per distinct location: ``image_url, is_remote, content, error``; nothing is stored."""
+        return obtain(self.locations, self.transport, self.file_store, self.max_bytes)
+
     def metadata(self) -> DataFrame:
         """Per distinct location: ``is_remote, error, content_sha256, size_bytes, head_hex, complete``."""
-
-        def build():
+        if self._metadata is None:
             path = f"{self.folder}/obtained"
-            got = obtain(self.locations, self.transport, self.file_store, self.max_bytes)
-            _stage_and_describe(got, f"{self.folder}/stage").write.mode("errorifexists").parquet(path)
-            return self.spark.read.parquet(path)
-
-        return self._once("metadata", build)
-
-    def decoded(self) -> DataFrame:
-        """Per distinct decodable content: ``content_sha256, width, height, channels, data``."""
-
-        def build():
-            self.metadata()
-            stage = f"{self.folder}/stage"
-            filesystem, root = open_filesystem(stage)
-            if filesystem.get_file_info(root).type.name == "NotFound":
-                return self.spark.createDataFrame([], dec.DECODED_SCHEMA)
-            images = self.spark.read.format("image").option("recursiveFileLookup", "true").load(stage)
-            # Decoded once per run and kept for the palette and the model; lost
-            # blocks are decoded again from the durable staged files.
-            return images.select(
-                F.regexp_extract("image.origin", r"([0-9a-f]{64})$", 1).alias("content_sha256"),
-                F.col("image.width").alias("width"),
-                F.col("image.height").alias("height"),
-                F.col("image.nChannels").alias("channels"),
-                F.col("image.data").alias("data"),
-            ).filter(F.col("width") > 0).persist(StorageLevel.MEMORY_AND_DISK)
-
-        return self._once("decoded", build)
-
-    def decodable_locations(self) -> DataFrame:
-        """Per obtained location (error NULL): ``image_url, content_sha256, decodable``."""
-        meta = self.metadata().filter(F.col("error").isNull())
-        ok = self.decoded().select("content_sha256", F.lit(True).alias("__ok"))
-        return meta.join(ok, "content_sha256", "left").select(
-            "image_url", "content_sha256", "size_bytes", "head_hex", (F.col("complete") & F.coalesce("__ok", F.lit(False))).alias("decodable")
-        )
+            _stage_and_describe(self.obtained(), self.store).write.mode("errorifexists").parquet(path)
+            self._metadata = self.spark.read.parquet(path)
+        return self._metadata
+
+    def listings(self) -> list[list[str]]:
+        """The sub-folders with this run's contents, grouped into listings of bounded size."""
+        whole = self.metadata().filter("complete").select("content_sha256").distinct()
+        sizes = whole.groupBy(F.substring("content_sha256", 1, 2).alias("sub")).count().orderBy("sub").collect()
+        groups, files = [], 0
+        for row in sizes:  # at most 256
+            if not groups or files + row["count"] > self.files_per_listing:
+                groups.append([])
+                files = 0
+            groups[-1].append(f"{self.store}/{row['sub']}")
+            files += row["count"]
+        return groups
+
+    def decoded(self, folders: list[str] | None = None) -> DataFrame:
+        """The decodable contents in ``folders`` (default: all): ``content_sha256, width, height, channels, data``."""
+        if folders is None:
+            folders = [folder for group in self.listings() for folder in group]
+        if not folders:
+            return self.spark.createDataFrame([], dec.DECODED_SCHEMA)
+        # One pattern for all sub-folders: Spark then lists them without a job of its own.
+        names = ",".join(folder.rsplit("/", 1)[1] for folder in folders)
+        images = self.spark.read.format("image").load(f"{self.store}/{{{names}}}")
+        return images.select(
+            F.regexp_extract("image.origin", r"([0-9a-f]{64})$", 1).alias("content_sha256"),
+            F.col("image.width").alias("width"),
+            F.col("image.height").alias("height"),
+            F.col("image.nChannels").alias("channels"),
+            F.col("image.data").alias("data"),
+        ).filter(F.col("width") > 0)
+
+    def reduced(self, palettes: bool = False, sums: bool = False, model: ModelSource | None = None, load_counter=None) -> DataFrame:
+        """Per decodable content: ``content_sha256, width, height, channels`` and what is asked for.
+
+        ``palettes`` adds ``palette``, ``sums`` adds ``sums`` (red, green, blue),
+        ``model`` adds ``features`` and ``scores``. One pass decodes each image
+        and computes all of them; later calls read the stored values, as long as
+        they ask for no more.
+        """
+        wanted = {name for name, asked in (("palette", palettes), ("sums", sums)) if asked}
+        if model is not None:
+            wanted.add(model.identity())
+        for have, table in self._reduced.items():
+            if wanted <= have:
+                return table
+        path = f"{self.folder}/reduced-{len(self._reduced)}"
+        image = ("width", "height", "channels", "data")
+        columns = ["content_sha256", "width", "height", "channels"]
+        if palettes:
+            columns.append(palette(self.color_count, self.quality)(*image).alias("palette"))
+        if sums:
+            columns.append(dec.channel_sums(*image).alias("sums"))
+        if model is not None:
+            columns.append(inference_udf(model, load_counter)(*image).alias("outputs"))
+        for number, folders in enumerate(self.listings() or [[]]):
+            out = self.decoded(folders).select(*columns)
+            if model is not None:
+                out = out.select("*", F.element_at("outputs", 1).alias("features"), F.element_at("outputs", 2).alias("scores")).drop("outputs")
+            out.write.parquet(f"{path}/listing={number}")
+        self._reduced[frozenset(wanted)] = self.spark.read.parquet(path).drop("listing")
+        return self._reduced[frozenset(wanted)]
 
     def palettes(self) -> DataFrame:
-        def build():
-            path = f"{self.folder}/palettes"
-            palettes(self.spark, self.decoded(), self.color_count, self.quality).write.parquet(path)
-            return self.spark.read.parquet(path)
-
-        return self._once("palettes", build)
+        """``(content_sha256, palette)``"""
+        return self.reduced(palettes=True).select("content_sha256", "palette")
 
     def model_outputs(self, source: ModelSource, load_counter=None) -> DataFrame:
-        """``(content_sha256, features, scores)``, written once per model source."""
-
-        def build():
-            path = f"{self.folder}/model-{uuid.uuid4().hex[:8]}"
-            infer(self.decoded(), source, load_counter).write.parquet(path)
-            return self.spark.read.parquet(path)
-
-        return self._once(("model", source.identity()), build)
-
-    def prepare(self, palettes: bool = True, model: ModelSource | None = None) -> None:
-        """Compute the requested per-image results, as concurrent Spark jobs.
-
-        Both read the same decoded images, so they are submitted together
-        from two threads once the decode step is set up.
-        """
-        from concurrent.futures import ThreadPoolExecutor
-
-        self.decoded()
-        jobs = []
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            if palettes:
-                jobs.append(pool.submit(self.palettes))
-            if model is not None:
-                jobs.append(pool.submit(self.model_outputs, model))
-            for job in jobs:
-                job.result()
+        """``(content_sha256, features, scores)``"""
+        return self.reduced(model=source, load_counter=load_counter).select("content_sha256", "features", "scores")
 
     def location_outcomes(self) -> DataFrame:
-        """Per distinct location: ``image_url, is_remote, error, content_sha256, decodable, image_error``.
+        """Per distinct location: ``metadata`` columns with ``decodable`` and ``image_error``.
 
         ``image_error`` is the fetch or read error, ``undecodable`` for bytes
         that do not decode, else NULL.
         """
-        meta = self.metadata()
-        ok = self.decoded().select("content_sha256", F.lit(True).alias("__ok"))
-        joined = meta.join(ok, "content_sha256", "left")
+        ok = self.reduced().select("content_sha256", F.lit(True).alias("__ok"))
         decodable = F.col("error").isNull() & F.col("complete") & F.coalesce("__ok", F.lit(False))
-        return joined.select(
+        return self.metadata().join(ok, "content_sha256", "left").select(
             "image_url",
             "is_remote",
             "error",
             "content_sha256",
+            "size_bytes",
+            "head_hex",
             decodable.alias("decodable"),
             F.when(F.col("error").isNotNull(), F.col("error")).when(~decodable, F.lit("undecodable")).alias("image_error"),
         )

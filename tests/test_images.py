@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from images import png, solid
-from lumicat.operators import palette as P
 from lumicat.operators.fetch import TableTransport
 from lumicat.plans import image_jobs
 from lumicat.plans.images import ImageRun
@@ -87,12 +86,20 @@ def test_row_count_kept_and_errors(built):
     assert errors["/imgs/solid.png"] is None
 
 
-def test_window_cut_equals_grouped_cut(spark, built):
-    _, run = built
-    cells = P.cell_histogram(run.decoded())
-    grouped = {r.content_sha256: r.palette for r in P.median_cut(cells).collect()}
-    windows = {r.content_sha256: r.palette for r in P.median_cut_windows(spark, cells).collect()}
-    assert grouped == windows
+def test_images_are_read_in_bounded_listings_and_stored_once(spark, small, tmp_path):
+    from lumicat.plans.inputs import CatalogInputs
+
+    inputs = CatalogInputs(spark, small)
+    catalog, transport, files = inputs.catalog(), inputs.transport(), inputs.file_store()
+    store = str(tmp_path / "store")
+    first = ImageRun(spark, catalog, transport, files, store=store, files_per_listing=10)
+    whole = sorted(map(tuple, first.palettes().collect()))
+    groups = first.listings()
+    assert len(groups) > 2 and all(len(g) < len(sum(groups, [])) for g in groups)
+    times = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*") if p.is_file()}
+    again = ImageRun(spark, catalog, transport, files, store=store)
+    assert sorted(map(tuple, again.palettes().collect())) == whole
+    assert times == {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*") if p.is_file()}
 
 
 def test_decode_features_scores_match_plain_reader(spark, small):
