@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumicat.functions.ranking import best_class, top_classes
+from lumicat.functions.ranking import best_class
 from lumicat.operators.broadcast import small_side
 
 
@@ -65,22 +65,29 @@ def lookup(df: DataFrame, dictionary_df: DataFrame, node_col: str = "node_id", t
     return joined.withColumn(tag_col, tag).drop("__node", "__tag")
 
 
+def with_best(df: DataFrame, dictionary_df: DataFrame, best_col: str = "best") -> DataFrame:
+    """Replace ``best_col`` (of :func:`~lumicat.functions.ranking.best_class`) by ``node_id``, ``score`` and ``tag``."""
+    out = df.select("*", F.col(f"{best_col}.node_id").alias("node_id"), F.col(f"{best_col}.score").alias("score"))
+    return lookup(out.drop(best_col), dictionary_df)
+
+
 def with_top1(df: DataFrame, dictionary_df: DataFrame, scores_col: str = "scores") -> DataFrame:
     """Add ``node_id``, ``score`` and ``tag`` of each row's best class."""
-    best = best_class(scores_col)
-    out = df.withColumn("__best", best).select(
-        "*", F.col("__best.node_id").alias("node_id"), F.col("__best.score").alias("score")
-    ).drop("__best")
-    return lookup(out, dictionary_df)
-
-
-def with_topk(df: DataFrame, dictionary_df: DataFrame, k: int, scores_col: str = "scores") -> DataFrame:
-    """One row per input row and rank 1..min(k, n): ``rank``, ``node_id``, ``score``, ``tag``."""
-    ranked = df.select("*", F.posexplode(top_classes(scores_col, k)).alias("__pos", "__cls"))
-    ranked = ranked.select(
-        *[c for c in df.columns],
+    return with_best(df.withColumn("__best", best_class(scores_col)), dictionary_df, "__best")
+
+
+def with_ranked(df: DataFrame, dictionary_df: DataFrame, top_col: str = "top") -> DataFrame:
+    """One row per class in ``top_col`` (of :func:`~lumicat.functions.ranking.top_classes`): ``rank``, ``node_id``, ``score``, ``tag``."""
+    ranked = df.select("*", F.posexplode(top_col).alias("__pos", "__cls")).select(
+        *[c for c in df.columns if c != top_col],
         (F.col("__pos") + 1).cast("int").alias("rank"),
         F.col("__cls.node_id").alias("node_id"),
         F.col("__cls.score").alias("score"),
     )
     return lookup(ranked, dictionary_df)
+
+
+def tags_by_node(dictionary_df: DataFrame) -> DataFrame:
+    """The whole dictionary as one row with a map ``tags`` from node id to tag."""
+    pairs = F.collect_list(F.struct(F.col("node_id").cast("int").alias("key"), F.col("tag").alias("value")))
+    return dictionary_df.agg(F.map_from_entries(pairs).alias("tags"))

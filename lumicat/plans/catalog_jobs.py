@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumicat.functions.locations import file_uri, has_dotdot_segment, is_blank, is_remote, location_problem, url_host
 from lumicat.plans.inputs import CatalogInputs
+from lumicat.session import new_run_dir
 
 TRUSTED_HOSTS = (
     "img.shopcdn.example",
@@ -61,27 +62,24 @@ def split_valid_rows(catalog: DataFrame, clean_path: str, quarantine_path: str,
     return checked
 
 
-def validate_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
-    return validate_rows(CatalogInputs(spark, root).catalog()).select("id", "image_url", "valid", "reason")
+def validate_catalog_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Check every row; the tables ``clean`` and ``quarantine`` in the folder ``target`` take the rows."""
+    target = target or new_run_dir(spark, "validated-catalog")
+    checked = split_valid_rows(CatalogInputs(spark, root).catalog(), f"{target}/clean", f"{target}/quarantine")
+    return checked.select("id", "image_url", "valid", "reason")
 
 
-def allow_list(catalog: DataFrame, hosts=TRUSTED_HOSTS, root_folder: str = TRUSTED_ROOT) -> DataFrame:
-    """Per distinct id: ``allowed`` when the location is a trusted host or under the trusted folder."""
+def is_allowed(hosts=TRUSTED_HOSTS, root_folder: str = TRUSTED_ROOT) -> Column:
+    """Whether ``image_url`` lies on a trusted host or under the trusted folder."""
+    remote = F.coalesce(is_remote("image_url"), F.lit(False))
     path = file_uri("image_url")
-    remote_ok = F.coalesce(is_remote("image_url"), F.lit(False)) & url_host("image_url").isin(list(hosts))
-    local_ok = (
-        ~F.coalesce(is_remote("image_url"), F.lit(False))
-        & path.startswith(root_folder)
-        & ~has_dotdot_segment(path)
-    )
-    allowed = F.coalesce(remote_ok | local_ok, F.lit(False))
-    return catalog.dropDuplicates(["id"]).select("id", "image_url", allowed.alias("allowed"))
+    local_ok = ~remote & path.startswith(root_folder) & ~has_dotdot_segment(path)
+    return F.coalesce((remote & url_host("image_url").isin(list(hosts))) | local_ok, F.lit(False))
 
 
-def allowed_rows(catalog: DataFrame, hosts=TRUSTED_HOSTS, root_folder: str = TRUSTED_ROOT) -> DataFrame:
-    """Only the catalog rows that may be fetched or read."""
-    marks = allow_list(catalog, hosts, root_folder).select("id", "allowed")
-    return catalog.join(marks.filter("allowed"), "id", "left_semi")
+def allow_list(catalog: DataFrame, hosts=TRUSTED_HOSTS, root_folder: str = TRUSTED_ROOT) -> DataFrame:
+    """Per distinct id: ``allowed`` when its location may be fetched or read."""
+    return catalog.dropDuplicates(["id"]).select("id", "image_url", is_allowed(hosts, root_folder).alias("allowed"))
 
 
 def location_allow_list(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +102,6 @@ def product_image_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_sink(spark: SparkSession, root: str, target: str | None = None, mode: str = "append") -> DataFrame:
     """Write the whole catalog to ``target`` under ``mode``; returns the target's rows afterwards."""
-    from lumicat.session import new_run_dir
     from lumicat.sources.catalog_db import write_and_read
 
     return write_and_read(CatalogInputs(spark, root).catalog(), target or new_run_dir(spark, "catalog-table"), mode)

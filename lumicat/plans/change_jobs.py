@@ -21,12 +21,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """One row per id: its latest change, deletes included (``op = 'D'``)."""
     order = F.struct("changed_at", "change_id")
     row = F.struct("op", "change_id", "changed_at", *CHANGE_COLUMNS)
-    return (
-        changes.dropDuplicates(["change_id"])
-        .groupBy("id")
-        .agg(F.max_by(row, order).alias("c"))
-        .select("id", "c.*")
-    )
+    return changes.groupBy("id").agg(F.max_by(row, order).alias("c")).select("id", "c.*")
 
 
 def current_state(changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,7 +84,8 @@ class ImageRun:
     ``store`` is the folder of staged contents. Runs over the same images can
     share one: contents it already holds are not written again. Each pass over
     the images reads sub-folders of about ``files_per_listing`` files in turn, so
-    Spark never lists the whole store at once.
+    Spark never lists the whole store at once. With ``allowed``, a condition on
+    ``image_url``, other locations are never opened; their error is ``not_allowed``.
     """
 
     def __init__(
@@ -99,6 +100,7 @@ class ImageRun:
         quality: int = 1,
         store: str | None = None,
         files_per_listing: int = 100_000,
+        allowed: Column | None = None,
     ):
         self.spark = spark
         self.catalog = catalog
@@ -110,6 +112,7 @@ class ImageRun:
         self.quality = quality
         self.store = store or f"{self.folder}/stage"
         self.files_per_listing = files_per_listing
+        self.allowed = allowed
         self._metadata: DataFrame | None = None
         self._reduced: dict = {}
 
@@ -119,7 +122,13 @@ class ImageRun:
 
     def obtained(self) -> DataFrame:
         """Per distinct location: ``image_url, is_remote, content, error``; nothing is stored."""
-        return obtain(self.locations, self.transport, self.file_store, self.max_bytes)
+        if self.allowed is None:
+            return obtain(self.locations, self.transport, self.file_store, self.max_bytes)
+        marked = self.locations.withColumn("allowed", F.coalesce(self.allowed, F.lit(False)))
+        blocked = marked.filter(~F.col("allowed")).select(
+            "image_url", "is_remote", F.lit(None).cast("binary").alias("content"), F.lit("not_allowed").alias("error")
+        )
+        return obtain(marked.filter("allowed"), self.transport, self.file_store, self.max_bytes).unionByName(blocked)
 
     def metadata(self) -> DataFrame:
         """Per distinct location: ``is_remote, error, content_sha256, size_bytes, head_hex, complete``."""

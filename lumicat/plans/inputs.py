@@ -9,7 +9,7 @@ catalog change feed (``image_changes``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumicat.operators import labels
@@ -23,11 +23,14 @@ DEFAULT_CLASS_MAP = "classes_v1.pbtxt"
 
 
 class CatalogInputs:
-    def __init__(self, spark: SparkSession, root: str, class_map_file: str = DEFAULT_CLASS_MAP):
+    """``allowed``, a condition on ``image_url``, keeps image runs from opening other locations."""
+
+    def __init__(self, spark: SparkSession, root: str, class_map_file: str = DEFAULT_CLASS_MAP, allowed: Column | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self.class_map_file = class_map_file
+        self.allowed = allowed
         self._model = None
 
     def catalog(self) -> DataFrame:
@@ -40,7 +43,8 @@ class CatalogInputs:
         return self.tables.image_files
 
     def image_run(self, catalog: DataFrame | None = None, max_bytes: int = MAX_BYTES) -> ImageRun:
-        return ImageRun(self.spark, self.catalog() if catalog is None else catalog, self.transport(), self.file_store(), max_bytes)
+        catalog = self.catalog() if catalog is None else catalog
+        return ImageRun(self.spark, catalog, self.transport(), self.file_store(), max_bytes, allowed=self.allowed)
 
     def class_map(self, file_name: str | None = None) -> DataFrame:
         return label_files.class_map(self.tables.class_map_lines, file_name or self.class_map_file)
@@ -56,18 +60,17 @@ class CatalogInputs:
             self._model = ship_bytes(self.spark, QuadrantModel.default_weights().to_bytes())
         return self._model
 
-    def stored_scores(self) -> DataFrame:
-        """``image_scores`` with resent copies removed (copies share url, version and time)."""
-        return self.tables.image_scores.dropDuplicates(["image_url", "model_version", "scored_at"])
-
-    def latest_scores(self, version: str = "v1", require_nonempty: bool = True) -> DataFrame:
-        """Per image_url the latest stored row of ``version`` with usable scores."""
-        s = self.stored_scores().filter((F.col("model_version") == version) & F.col("scores").isNotNull())
-        if require_nonempty:
-            s = s.filter(F.size("scores") > 0)
-        return s.groupBy("image_url").agg(
-            F.max_by(F.struct("scored_at", "scores", "features"), "scored_at").alias("__row")
-        ).select("image_url", "__row.scored_at", "__row.scores", "__row.features")
+    def scores(self) -> DataFrame:
+        """``image_scores`` as stored: rows resent with equal url, version and time are copies."""
+        return self.tables.image_scores
+
+    def latest_scores(self, version: str = "v1", least: int = 0, **values: Column) -> DataFrame:
+        """Per image_url, ``values`` of the latest stored row of ``version`` with at least ``least`` scores, not NULL.
+
+        Rank or reduce the scores in ``values``: only those results are shuffled.
+        """
+        s = self.scores().filter((F.col("model_version") == version) & (F.size("scores") >= least))
+        return s.groupBy("image_url").agg(*[F.max_by(value, "scored_at").alias(name) for name, value in values.items()])
 
 
 def rows_per_location(catalog: DataFrame, *keys: str) -> DataFrame:
