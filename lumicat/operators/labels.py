@@ -85,9 +85,3 @@ def with_ranked(df: DataFrame, dictionary_df: DataFrame, top_col: str = "top") -
         F.col("__cls.score").alias("score"),
     )
     return lookup(ranked, dictionary_df)
-
-
-def tags_by_node(dictionary_df: DataFrame) -> DataFrame:
-    """The whole dictionary as one row with a map ``tags`` from node id to tag."""
-    pairs = F.collect_list(F.struct(F.col("node_id").cast("int").alias("key"), F.col("tag").alias("value")))
-    return dictionary_df.agg(F.map_from_entries(pairs).alias("tags"))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumicat.functions.locations import file_uri, is_remote, url_host
-from lumicat.functions.storage_json import features_json, palette_json
+from lumicat.functions.storage_json import features_json, palette_json, parse_palette
 from lumicat.operators import labels
 from lumicat.operators.fetch import distinct_locations, fetch, read_files
-from lumicat.operators.inference import QuadrantModel, from_file, ship_bytes
+from lumicat.operators.inference import ModelSource, QuadrantModel, from_file, ship_bytes
+from lumicat.operators.similarity import embedding_vectors, exact_top_k
 from lumicat.plans.enrich import empty_palette
 from lumicat.plans.inputs import CatalogInputs, rows_per_location
 from lumicat.session import new_run_dir
@@ -234,3 +235,38 @@ def catalog_best_labels(spark: SparkSession, root: str) -> DataFrame:
     from lumicat.plans.enrich import join_per_location
 
     return join_per_location(inputs.catalog(), per_loc).select("id", "product_name", "category_name", "node_id", "tag", "score")
+
+
+def network_outputs(inputs: CatalogInputs, network: ModelSource) -> DataFrame:
+    """Embedding and scores of every distinct decodable catalog image, by the caller's own network."""
+    return _decodable_outputs(inputs, model=network).select("image_url", "features", "scores")
+
+
+def search_catalog_by_picture(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` catalog images most similar to each stored picture that no catalog row names.
+
+    Cosines are rounded to nine decimals before ranking, ties to the smaller location.
+    """
+    inputs = CatalogInputs(spark, root)
+    known = distinct_locations(inputs.catalog())
+    outside = inputs.file_store().select("path").join(known.select(file_uri("image_url").alias("path")), "path", "left_anti")
+    run = inputs.image_run(known.select("image_url").unionByName(outside.select(F.col("path").alias("image_url"))))
+    vectors = embedding_vectors(_decodable_outputs(inputs, run))
+    pictures = outside.select(F.col("path").alias("image_url"))
+    found = exact_top_k(vectors.join(pictures, "image_url", "left_anti"), k, queries=vectors.join(pictures, "image_url", "left_semi"), decimals=9)
+    return found.select(F.col("image_url").alias("query_path"), "rank", F.col("neighbour_url").alias("image_url"), "cosine")
+
+
+def palette_drift(inputs: CatalogInputs, stored: DataFrame) -> DataFrame:
+    """Ids with a stored palette that differs from the one of their current image; only ids in both tables are computed."""
+    kept = stored.select("id", "palette").distinct().select("id", parse_palette("palette").alias("stored_palette"))
+    both = inputs.catalog().select("id", "image_url").dropDuplicates(["id"]).join(kept.select("id"), "id", "left_semi")
+    fresh = catalog_palettes(both, inputs.image_run(both)).filter(F.col("palette").isNotNull())
+    fresh = fresh.select("id", "image_url", F.col("palette").alias("fresh_palette"))
+    differs = ~F.col("fresh_palette").eqNullSafe(F.col("stored_palette"))
+    return fresh.join(kept.withColumnRenamed("id", "stored_id"), (F.col("id") == F.col("stored_id")) & differs, "left_semi")
+
+
+def palette_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    inputs = CatalogInputs(spark, root)
+    return palette_drift(inputs, inputs.tables.enriched_images)

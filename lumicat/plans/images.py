@@ -225,3 +225,19 @@ class ImageRun:
             decodable.alias("decodable"),
             F.when(F.col("error").isNotNull(), F.col("error")).when(~decodable, F.lit("undecodable")).alias("image_error"),
         )
+
+
+class FolderRun(ImageRun):
+    """Image work for files ``(path, content)`` without a catalog; ``image_url`` is the file's path."""
+
+    def __init__(self, spark: SparkSession, files: DataFrame, **settings):
+        super().__init__(spark, files.select(F.col("path").alias("image_url")), None, files, **settings)
+
+    def obtained(self) -> DataFrame:
+        empty = F.coalesce(F.length("content"), F.lit(0)) == 0
+        return self.file_store.select(
+            F.col("path").alias("image_url"),
+            F.lit(False).alias("is_remote"),
+            F.when(~empty, F.col("content")).alias("content"),
+            F.when(empty, F.lit("empty_file")).alias("error"),
+        )

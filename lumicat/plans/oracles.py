@@ -1,6 +1,7 @@
 """Reference SQL per job name, for the jobs whose result SQL can state."""
 
 from lumicat.plans import catalog_sql as c
+from lumicat.plans import enriched_jobs as e
 from lumicat.plans import label_sql as l
 
 REFERENCE_SQL = {
@@ -37,4 +38,6 @@ REFERENCE_SQL = {
     "image_read_files": c.IMAGE_READ_FILES_SQL,
     "fetch_status_summary": c.FETCH_STATUS_SUMMARY_SQL,
     "colour_search": c.COLOUR_SEARCH_SQL,
+    "build_label_search_index": e.LABEL_SEARCH_INDEX_SQL,
+    "catalog_enrichment_progress": e.ENRICHMENT_PROGRESS_SQL,
 }
