@@ -5,11 +5,12 @@ id (greatest ``changed_at``, ties to the greater ``change_id``), so resent
 rows count once and late rows are never dropped: a late, older change simply
 loses to the stored one. Each micro-batch delivers the ids whose state was
 touched; inserted and updated ids are enriched, deleted ids become
-tombstones, and the batch is written to the target as its own folder
+tombstones, and the batch is written to a log as its own folder
 (``batch=<id>``), replaced whole if the batch is replayed after a failure.
 The micro-batch itself is first written under ``_incoming`` and read back,
 so enrichment works on durable rows and never re-runs the stateful step.
-:func:`current_table` reads the target as one row per live id.
+:func:`publish` merges the log into the table for readers, with one row per live id,
+as often as they need it, so no small batch rewrites a large table.
 
 ``stream_stage`` stages the remote images of inserted and updated rows as
 they arrive, fetching only locations that are not staged yet.
@@ -26,6 +27,7 @@ from lumicat.plans.enrich import to_storage
 from lumicat.plans.enrich_jobs import enriched_rows
 from lumicat.plans.inputs import CatalogInputs
 from lumicat.plans.staging_jobs import read_manifest, stage_remote, staged_view
+from lumicat.sources.tables import replace_table, restore_table
 
 OUTPUT_COLUMNS = ["id", *CHANGE_COLUMNS, "changed_at", "palette", "features", "image_labels", "image_error"]
 
@@ -48,19 +50,19 @@ def latest_per_id(changes: DataFrame) -> DataFrame:
     return changes.groupBy("id").agg(F.max_by(row, F.struct("changed_at", "change_id")).alias("c")).select("id", "c.*")
 
 
-def stream_enrich(inputs: CatalogInputs, changes: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start the enrichment stream; returns the running ``StreamingQuery``."""
+def stream_enrich(inputs: CatalogInputs, changes: DataFrame, log: str, checkpoint: str, available_now: bool = True):
+    """Start the enrichment stream into the folder ``log``; returns the running ``StreamingQuery``."""
     spark = inputs.spark
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = f"{target.rstrip('/')}/_incoming/batch={batch_id}"
+        incoming = f"{log.rstrip('/')}/_incoming/batch={batch_id}"
         batch.select("id", "op", "change_id", "changed_at", *CHANGE_COLUMNS).write.mode("overwrite").parquet(incoming)
         batch = spark.read.parquet(incoming)
         live = batch.filter(F.col("op") != "D")
         enriched = to_storage(enriched_rows(inputs, live.select("id", *CHANGE_COLUMNS)))
         enriched = enriched.select("id", "palette", "features", "image_labels", "image_error")
         rows = batch.join(enriched, "id", "left")
-        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch={batch_id}")
 
     writer = latest_per_id(changes).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write_batch)
@@ -68,15 +70,21 @@ def stream_enrich(inputs: CatalogInputs, changes: DataFrame, target: str, checkp
     return writer.start()
 
 
-def current_table(spark: SparkSession, target: str) -> DataFrame:
+def current_table(spark: SparkSession, log: str) -> DataFrame:
     """One row per id whose latest change is not a delete, from all written batches."""
-    log = spark.read.parquet(target)
+    batches = spark.read.parquet(log)
     order = F.struct("changed_at", "change_id")
     cols = ["op", *CHANGE_COLUMNS, "changed_at", "palette", "features", "image_labels", "image_error"]
-    latest = log.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("id", "r.*")
+    latest = batches.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("id", "r.*")
     return latest.filter(F.col("op") != "D").select(*OUTPUT_COLUMNS)
 
 
+def publish(spark: SparkSession, log: str, table: str) -> DataFrame:
+    """Bring ``table`` up to date with the log: changed ids replaced, deleted ids gone."""
+    restore_table(spark, table)
+    return replace_table(current_table(spark, log), table)
+
+
 def stream_stage(inputs: CatalogInputs, changes: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     """Start staging remote images of inserted and updated rows; returns the ``StreamingQuery``."""
     spark = inputs.spark
@@ -110,8 +118,8 @@ def stream_enrich_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     changes = read_change_stream(spark, f"{root}/image_changes.parquet", inputs.tables.image_changes.schema)
     base = new_run_dir(spark, "stream-enrich")
-    _run(stream_enrich(inputs, changes, f"{base}/table", f"{base}/checkpoint"))
-    return current_table(spark, f"{base}/table")
+    _run(stream_enrich(inputs, changes, f"{base}/log", f"{base}/checkpoint"))
+    return publish(spark, f"{base}/log", f"{base}/table")
 
 
 def stream_stage_changed_images(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "product_images", "image_changes", "web_objects", "image_files", "image_scores",
-    "enriched_images", "class_map_lines", "label_text_lines",
+    "enriched_images", "enrichment_log", "class_map_lines", "label_text_lines",
 ]
 
 

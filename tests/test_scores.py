@@ -38,9 +38,16 @@ def test_checked_rows_are_written_to_their_tables(spark, small, tmp_path):
     assert clean.columns == CatalogInputs(spark, small).catalog().columns
     assert clean.count() == sum(r.valid for r in checked)
     assert sorted(r.reason for r in bad.collect()) == sorted(r.reason for r in checked if not r.valid)
-    scores = score_jobs.score_vector_validation(spark, small, str(tmp_path / "scores")).collect()
-    problems = sorted(r.problem for r in scores if r.problem)
-    assert problems and sorted(r.problem for r in spark.read.parquet(str(tmp_path / "scores")).collect()) == problems
+    vectors = [("a", [0.5, 0.5]), ("b", None), ("c", [1.0]), ("d", [float("nan"), 1.0]), ("e", [-0.5, 1.5]), ("f", [0.5, 0.6]), ("f", [0.5, 0.6])]
+    scores = spark.createDataFrame(vectors, "image_url string, scores array<float>").selectExpr(
+        "*", "'v1' AS model_version", "timestamp'2026-01-01' AS scored_at"
+    )
+    expected = {"b": "null_scores", "c": "wrong_length", "d": "nan_score", "e": "negative_score", "f": "bad_sum"}
+    marks = {r.image_url: r.problem for r in score_jobs.score_problems(scores, 2).collect()}
+    assert marks == {"a": None, **expected}
+    score_jobs.quarantine_scores(scores.filter("image_url <> 'c'"), str(tmp_path / "scores"))
+    written = spark.read.parquet(str(tmp_path / "scores")).select("image_url").collect()
+    assert sorted(r.image_url for r in written) == ["a", "b", "d", "e", "f"]  # none has 256 values
 
 
 def test_locations_off_the_allow_list_are_never_opened(spark, small):

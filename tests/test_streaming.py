@@ -21,13 +21,14 @@ def test_stream_with_restart_equals_batch_state(spark, small):
     ordered = arrivals(feed, 4)
     folder = new_run_dir(spark, "test-feed")
     base = new_run_dir(spark, "test-stream")
-    table, ckpt = f"{base}/table", f"{base}/ckpt"
+    log, table, ckpt = f"{base}/log", f"{base}/table", f"{base}/ckpt"
     for parts in ((1, 2), (3, 4)):
         for p in parts:
             ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(folder)
         stream = sc.read_change_stream(spark, folder, feed.schema, files_per_trigger=1)
-        sc._run(sc.stream_enrich(inputs, stream, table, ckpt))
-    got = sc.current_table(spark, table)
+        sc._run(sc.stream_enrich(inputs, stream, log, ckpt))
+        sc.publish(spark, log, table)
+    got = spark.read.parquet(table)
     expected = current_state(feed)
     assert sorted(map(tuple, got.select(KEY).collect()), key=repr) == sorted(map(tuple, expected.select(KEY).collect()), key=repr)
     assert got.count() == got.select("id").distinct().count()
