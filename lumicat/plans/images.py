@@ -114,6 +114,7 @@ class ImageRun:
         self.files_per_listing = files_per_listing
         self.allowed = allowed
         self._metadata: DataFrame | None = None
+        self._listings: list[list[str]] | None = None
         self._reduced: dict = {}
 
     @property
@@ -140,6 +141,8 @@ class ImageRun:
 
     def listings(self) -> list[list[str]]:
         """The sub-folders with this run's contents, grouped into listings of bounded size."""
+        if self._listings is not None:
+            return self._listings
         whole = self.metadata().filter("complete").select("content_sha256").distinct()
         sizes = whole.groupBy(F.substring("content_sha256", 1, 2).alias("sub")).count().orderBy("sub").collect()
         groups, files = [], 0
@@ -149,6 +152,7 @@ class ImageRun:
                 files = 0
             groups[-1].append(f"{self.store}/{row['sub']}")
             files += row["count"]
+        self._listings = groups
         return groups
 
     def decoded(self, folders: list[str] | None = None) -> DataFrame:
@@ -157,9 +161,9 @@ class ImageRun:
             folders = [folder for group in self.listings() for folder in group]
         if not folders:
             return self.spark.createDataFrame([], dec.DECODED_SCHEMA)
-        # One pattern for all sub-folders: Spark then lists them without a job of its own.
-        names = ",".join(folder.rsplit("/", 1)[1] for folder in folders)
-        images = self.spark.read.format("image").load(f"{self.store}/{{{names}}}")
+        # Starting from the top of a small store is much faster than from each sub-folder.
+        start = self.store if len(self.listings()) == 1 else folders
+        images = self.spark.read.format("image").option("recursiveFileLookup", "true").load(start)
         return images.select(
             F.regexp_extract("image.origin", r"([0-9a-f]{64})$", 1).alias("content_sha256"),
             F.col("image.width").alias("width"),
