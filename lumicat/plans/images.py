@@ -1,90 +1,63 @@
 """One image run: obtain, stage, decode and reduce every distinct image once.
 
-The run works on the distinct locations of a catalog. It obtains bytes
-(fetch for remote, file store for local), and in a single pass over the bytes
-writes each complete content to a staging folder under its SHA-256 and
-records a small metadata row per location. The staged files are then decoded
-by Spark's image source, and one pass over them computes the palettes, channel
-sums and model outputs that are asked for. Results reach locations and catalog rows through joins on
-small, already-reduced tables.
+The run works on the distinct locations of a catalog. It obtains bytes (fetch
+for remote, file store for local) and stores them in a table. A
+:class:`PixelReader` decodes each distinct content from there. Contents that it
+does not accept are written to a folder under their SHA-256 and decoded by Spark's
+image source. One pass computes the palettes, channel sums and model outputs that
+are asked for. Results reach locations and catalog rows through joins on small,
+already-reduced tables.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lumicat.operators import decode as dec
 from lumicat.operators.fetch import MAX_BYTES, distinct_locations, obtain
 from lumicat.operators.inference import ModelSource, inference_udf
 from lumicat.operators.palette import palette
+from lumicat.operators.pixels import PNG, PixelReader, decode_contents
 from lumicat.operators.staging import open_filesystem
 from lumicat.session import new_run_dir
 
-META_SCHEMA = T.StructType(
-    [
-        T.StructField("image_url", T.StringType()),
-        T.StructField("is_remote", T.BooleanType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("content_sha256", T.StringType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("head_hex", T.StringType()),
-        T.StructField("complete", T.BooleanType()),
-    ]
-)
-
-
-def _stage_and_describe(obtained: DataFrame, folder: str) -> DataFrame:
-    """Write complete contents under their digest; emit one metadata row per location."""
-    src = dec.with_digest(obtained).select(
-        "image_url", "is_remote", "error", "content_sha256", "complete", "content"
-    )
+
+def _write_files(contents: DataFrame, folder: str) -> DataFrame:
+    """Write each content to ``folder`` under its digest unless it is there; one row ``(sub, files)`` per task and sub-folder."""
 
     def run(batches):
         filesystem, root = open_filesystem(folder)
-        made = set()
-        for pdf in batches:
-            sizes, heads = [], []
-            for key, content, complete in zip(pdf["content_sha256"], pdf["content"], pdf["complete"]):
-                if content is None:
-                    sizes.append(None)
-                    heads.append(None)
-                    continue
-                content = bytes(content)
-                sizes.append(len(content))
-                heads.append(content[:8].hex())
-                if not complete:
-                    continue
+        made = {}
+        for batch in batches:
+            for key, content in zip(batch.column("content_sha256").to_pylist(), batch.column("content")):
                 sub = f"{root.rstrip('/')}/{key[:2]}"
-                target = f"{sub}/{key}"
-                if filesystem.get_file_info(target).type.name != "NotFound":
-                    continue
-                if sub not in made:
+                if key[:2] not in made:
                     filesystem.create_dir(sub, recursive=True)
-                    made.add(sub)
+                made[key[:2]] = made.get(key[:2], 0) + 1
+                if filesystem.get_file_info(f"{sub}/{key}").type.name != "NotFound":
+                    continue
                 tmp = f"{sub}/.{key}.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(tmp) as stream:
-                    stream.write(content)
-                filesystem.move(tmp, target)
-            out = pdf.drop(columns=["content"]).copy()
-            out["size_bytes"] = pd.array(sizes, dtype="Int64")
-            out["head_hex"] = heads
-            yield out[[f.name for f in META_SCHEMA.fields]]
+                    stream.write(content.as_buffer())
+                filesystem.move(tmp, f"{sub}/{key}")
+        yield pa.RecordBatch.from_pydict({"sub": pa.array(made.keys(), pa.string()), "files": pa.array(made.values(), pa.int64())})
 
-    return src.mapInPandas(run, META_SCHEMA)
+    return contents.select("content_sha256", "content").mapInArrow(run, "sub string, files long")
 
 
 class ImageRun:
     """Image work for one catalog; each step runs at most once per run.
 
-    ``store`` is the folder of staged contents. Runs over the same images can
-    share one: contents it already holds are not written again. Each pass over
-    the images reads sub-folders of about ``files_per_listing`` files in turn, so
-    Spark never lists the whole store at once. With ``allowed``, a condition on
+    ``reader`` decodes the contents it accepts where they are; with None, and for all
+    other contents, Spark's image source decodes files. ``store`` is the folder of
+    these files. Runs over the same images can share one: contents it already holds
+    are not written again. Each pass reads sub-folders of about ``files_per_listing``
+    files in turn, so Spark never lists the whole store at once. With ``allowed``, a condition on
     ``image_url``, other locations are never opened; their error is ``not_allowed``.
     """
 
@@ -101,6 +74,7 @@ class ImageRun:
         store: str | None = None,
         files_per_listing: int = 100_000,
         allowed: Column | None = None,
+        reader: PixelReader | None = PNG,
     ):
         self.spark = spark
         self.catalog = catalog
@@ -113,7 +87,8 @@ class ImageRun:
         self.store = store or f"{self.folder}/stage"
         self.files_per_listing = files_per_listing
         self.allowed = allowed
-        self._metadata: DataFrame | None = None
+        self.reader = reader
+        self._contents: DataFrame | None = None
         self._listings: list[list[str]] | None = None
         self._reduced: dict = {}
 
@@ -131,36 +106,50 @@ class ImageRun:
         )
         return obtain(marked.filter("allowed"), self.transport, self.file_store, self.max_bytes).unionByName(blocked)
 
+    def located_contents(self) -> DataFrame:
+        """``metadata`` with ``content`` and ``in_place`` (whether ``reader`` decodes it), stored once."""
+        if self._contents is None:
+            path = f"{self.folder}/obtained"
+            in_place = self.reader.accepts(F.col("content")) if self.reader else F.lit(False)
+            dec.with_digest(self.obtained()).select(
+                "image_url",
+                "is_remote",
+                "error",
+                "content_sha256",
+                F.length("content").cast("long").alias("size_bytes"),
+                F.lower(F.hex(F.substring("content", 1, 8))).alias("head_hex"),
+                "complete",
+                (F.col("complete") & F.coalesce(in_place, F.lit(False))).alias("in_place"),
+                "content",
+            ).write.parquet(path)
+            self._contents = self.spark.read.parquet(path)
+        return self._contents
+
     def metadata(self) -> DataFrame:
         """Per distinct location: ``is_remote, error, content_sha256, size_bytes, head_hex, complete``."""
-        if self._metadata is None:
-            path = f"{self.folder}/obtained"
-            _stage_and_describe(self.obtained(), self.store).write.mode("errorifexists").parquet(path)
-            self._metadata = self.spark.read.parquet(path)
-        return self._metadata
+        return self.located_contents().drop("content", "in_place")
+
+    def _distinct_contents(self, in_place: bool) -> DataFrame:
+        whole = self.located_contents().filter(F.col("complete") & (F.col("in_place") == in_place))
+        return whole.groupBy("content_sha256").agg(F.first("content").alias("content"))
 
     def listings(self) -> list[list[str]]:
-        """The sub-folders with this run's contents, grouped into listings of bounded size."""
+        """The sub-folders with this run's files, written on the first call, in listings of bounded size."""
         if self._listings is not None:
             return self._listings
-        whole = self.metadata().filter("complete").select("content_sha256").distinct()
-        sizes = whole.groupBy(F.substring("content_sha256", 1, 2).alias("sub")).count().orderBy("sub").collect()
+        written = _write_files(self._distinct_contents(in_place=False), self.store)
+        sizes = written.groupBy("sub").agg(F.sum("files").alias("files")).orderBy("sub").collect()
         groups, files = [], 0
         for row in sizes:  # at most 256
-            if not groups or files + row["count"] > self.files_per_listing:
+            if not groups or files + row.files > self.files_per_listing:
                 groups.append([])
                 files = 0
             groups[-1].append(f"{self.store}/{row['sub']}")
-            files += row["count"]
+            files += row.files
         self._listings = groups
         return groups
 
-    def decoded(self, folders: list[str] | None = None) -> DataFrame:
-        """The decodable contents in ``folders`` (default: all): ``content_sha256, width, height, channels, data``."""
-        if folders is None:
-            folders = [folder for group in self.listings() for folder in group]
-        if not folders:
-            return self.spark.createDataFrame([], dec.DECODED_SCHEMA)
+    def _decoded_files(self, folders: list[str]) -> DataFrame:
         # Starting from the top of a small store is much faster than from each sub-folder.
         start = self.store if len(self.listings()) == 1 else folders
         images = self.spark.read.format("image").option("recursiveFileLookup", "true").load(start)
@@ -172,6 +161,16 @@ class ImageRun:
             F.col("image.data").alias("data"),
         ).filter(F.col("width") > 0)
 
+    def decoded_parts(self) -> list[DataFrame]:
+        """The decodable contents, in tables to be read one after the other: ``content_sha256, width, height, channels, data``."""
+        in_place = [decode_contents(self._distinct_contents(in_place=True), self.reader)] if self.reader else []
+        files = [self._decoded_files(folders) for folders in self.listings()]
+        return in_place + files or [self.spark.createDataFrame([], dec.DECODED_SCHEMA)]
+
+    def decoded(self) -> DataFrame:
+        """All decodable contents: ``content_sha256, width, height, channels, data``."""
+        return reduce(DataFrame.unionByName, self.decoded_parts())
+
     def reduced(self, palettes: bool = False, sums: bool = False, model: ModelSource | None = None, load_counter=None) -> DataFrame:
         """Per decodable content: ``content_sha256, width, height, channels`` and what is asked for.
 
@@ -195,12 +194,12 @@ class ImageRun:
             columns.append(dec.channel_sums(*image).alias("sums"))
         if model is not None:
             columns.append(inference_udf(model, load_counter)(*image).alias("outputs"))
-        for number, folders in enumerate(self.listings() or [[]]):
-            out = self.decoded(folders).select(*columns)
+        for number, part in enumerate(self.decoded_parts()):
+            out = part.select(*columns)
             if model is not None:
                 out = out.select("*", F.element_at("outputs", 1).alias("features"), F.element_at("outputs", 2).alias("scores")).drop("outputs")
-            out.write.parquet(f"{path}/listing={number}")
-        self._reduced[frozenset(wanted)] = self.spark.read.parquet(path).drop("listing")
+            out.write.parquet(f"{path}/part={number}")
+        self._reduced[frozenset(wanted)] = self.spark.read.parquet(path).drop("part")
         return self._reduced[frozenset(wanted)]
 
     def palettes(self) -> DataFrame:

@@ -92,12 +92,12 @@ def test_images_are_read_in_bounded_listings_and_stored_once(spark, small, tmp_p
     inputs = CatalogInputs(spark, small)
     catalog, transport, files = inputs.catalog(), inputs.transport(), inputs.file_store()
     store = str(tmp_path / "store")
-    first = ImageRun(spark, catalog, transport, files, store=store, files_per_listing=10)
+    first = ImageRun(spark, catalog, transport, files, store=store, files_per_listing=10, reader=None)
     whole = sorted(map(tuple, first.palettes().collect()))
     groups = first.listings()
     assert len(groups) > 2 and all(len(g) < len(sum(groups, [])) for g in groups)
     times = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*") if p.is_file()}
-    again = ImageRun(spark, catalog, transport, files, store=store)
+    again = ImageRun(spark, catalog, transport, files, store=store, reader=None)
     assert sorted(map(tuple, again.palettes().collect())) == whole
     assert times == {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*") if p.is_file()}
 
