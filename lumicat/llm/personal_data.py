@@ -25,7 +25,7 @@ _EMAIL = _START.format("A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?
 _IP = _START.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9]++(?:[ -][0-9]++)*+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 #: Numbers of at least nine digits in any grouping, and e-mail addresses with a written-out at sign.
 _NUMBER = r"(?<![0-9A-Za-z])\(?[0-9]++(?:[ ().-]{1,2}+[0-9]++)*+(?![0-9A-Za-z])"
 _WRITTEN = _START.format("A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"

@@ -229,6 +229,7 @@ def test_personal_data_spans(spark):
     cases = {
         "a@b.c_d@e.f.g x": "email:0:5,email:5:13",
         "1.2.3.4.5.6.7.8 300.1.1.1": "ip:0:7,ip:8:15",
+        "10.0.0.1 127.00.0.010 0.0.0.0 0.0.0.256": "ip:0:8,ip:9:21,ip:22:29",
         "😀 4111 1111 1111 1111, 4111 1111 1111 1112": "card:2:21",
         "+1 (076) 555-0146 +12": "phone:0:17",
         "9" * 3000 + "@@": "",
