@@ -138,6 +138,15 @@ def test_near_copies_lose_no_link_and_add_none(spark, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_that_repeat_a_passage(spark):
+    rows = []
+    for k in range(20):
+        words = [f"w{k}x{j}" for j in range(60)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:20] + words[8:20] * 300 + words[20:]))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {k: k | 1 for k in range(40)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
