@@ -3,12 +3,14 @@
 The tokenizers used here ignore case and white space, and never join text
 across white space or across the end of a letter run. So a text's ids are those
 of its pieces, cut at these places, one after the other. Most pieces of a
-corpus repeat; a worker keeps the ids of those it has met.
+corpus repeat; a worker keeps the ids of those it has met. Added tokens, such as
+``<|endoftext|>``, are found before all this: a text that holds one is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 
 import numpy as np
@@ -71,6 +73,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
         self.alphabet = _Alphabet()
         text = "Don't join, (or split) the étude's words."
@@ -128,6 +131,23 @@ class Encoder:
 
         Null counts as empty. ``end_id``, if given, follows the ids of every text.
         """
+        import pyarrow.compute as pc
+
+        # In any case of letters: pieces are lower-cased, and one could become an added token by that.
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.added, ignore_case=True), False) if self.added else pa.array(np.zeros(len(texts), bool))
+        any_whole = pc.any(whole).as_py()
+        ids, n = self._encode_pieces(pc.if_else(whole, None, texts) if any_whole else texts)
+        if any_whole:
+            found = self._encode(texts.filter(whole).to_pylist())
+            at, lengths = np.flatnonzero(whole.to_numpy(zero_copy_only=False)), np.array([len(x) for x in found])
+            ids = np.insert(ids, np.repeat(np.cumsum(n)[at], lengths), np.concatenate(found).astype(np.uint32))
+            n[at] = lengths
+        if end_id is None:
+            return ids, n
+        return np.insert(ids, np.cumsum(n), np.uint32(end_id)), n + 1
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without added tokens, and the number of ids of each text."""
         pieces, counts = cut(texts)
         words = pieces.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -141,7 +161,4 @@ class Encoder:
         before = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.cumsum(counts)
         n = before[ends] - before[ends - counts]
-        ids = self.ids[spans(starts, lengths)]
-        if end_id is None:
-            return ids, n
-        return np.insert(ids, np.cumsum(n), np.uint32(end_id)), n + 1
+        return self.ids[spans(starts, lengths)], n

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lumicat.llm import contamination, copies, jobs, language, main_text, near_copies, packing, personal_data, token_files, url_filter
 from lumicat.llm.components import components
-from lumicat.llm.token_ids import tokenizer_path
+from lumicat.llm.token_ids import Encoder, tokenizer_path
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = [None, "", " ", "\n\n", "?!", "One", "one", "ONE", "É,é.", "😀 don't 12,5 x", "a" * 5000, "Une tête d'étude. Ça?", "été,", "one two three four five six"]
@@ -56,6 +56,17 @@ def test_token_files_hold_every_id(rows, docs, empty):
     assert token_files.read_token_files(token_files.write_token_files(empty, tokenizer_path(), 2)).count() == 0
 
 
+def test_added_tokens_are_encoded_as_one():
+    import pyarrow as pa
+
+    # Made-up texts with a tokenizer's own marks.
+    marked = ["One<|endoftext|>two", "plain text", "<|startoftext|>", "<|endoftext|> A <|endoftext|>", None, "<|ENDOFTEXT|> <|endoftext |>", "end"]
+    ids, counts = Encoder.shared(tokenizer_path()).encode(pa.array(marked), 2)
+    want = list(expected_ids(enumerate(marked), 2).values())
+    assert counts.tolist() == [len(x) for x in want] and ids.tolist() == np.concatenate(want).tolist()
+    assert 49407 in want[0]
+
+
 def test_token_file_blocks_round_trip():
     import pyarrow as pa
 
