@@ -184,6 +184,8 @@ def fit_from(docs: DataFrame, label: str = "lang", rows: int = SAMPLE) -> Langua
     """Fit the model on about ``rows`` labelled documents at most; rows without a label or text are left out."""
     known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", label)
     found = sampled(known, "doc_id", rows).collect()
+    if not found and not known.isEmpty():
+        raise ValueError("none of the labelled documents was sampled: are their doc_id values distinct?")
     return fit([r[1] for r in found], [r[2] for r in found])
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumicat.llm import contamination, copies, jobs, language, main_text, near_copies, packing, personal_data, token_files, url_filter
+from lumicat.llm import contamination, copies, jobs, language, main_text, near_copies, packing, personal_data, samples, token_files, url_filter
 from lumicat.llm.components import components
 from lumicat.llm.token_ids import Encoder, tokenizer_path
 
@@ -196,6 +196,20 @@ def test_language_follows_a_text_that_switches():
     assert language.fit([], []).predict(pa.array(["some text"]))[0] == ["und"]
 
 
+def test_samples_of_very_large_tables(spark):
+    class Large:  # a table that says it has many more rows than it can hold here
+        def __init__(self, df):
+            self.count, self.where = lambda: 10**12, df.where
+
+    assert samples.sampled(Large(spark.range(10_000_000)), "id", 9 * 10**5).count() > 0
+
+
+def test_labelled_documents_without_a_sample_are_an_error(spark):
+    same = spark.range(2000).select(F.lit(1).alias("doc_id"), F.lit("some text").alias("text"), F.lit("en").alias("lang"))
+    with pytest.raises(ValueError):
+        language.fit_from(same)
+
+
 def test_forward_backward_is_exact():
     rng = np.random.default_rng(1)
     emission, transition = rng.random((700, 3)) + 0.01, rng.random((3, 3))
