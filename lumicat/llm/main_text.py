@@ -5,7 +5,9 @@ adverts, comments. Each block element gives a line, and text lengths are summed
 over a window of ``WINDOW`` lines that slides down the page. A surge is where the
 sum rises from 0, a dive where it falls back to 0; the text lies between the surge
 and the dive with most text. Lines outside an article, if the page marks one, and
-lines made of links count as 0.
+lines made of links count as 0. An article inside an element that only serves the
+page may be the text or a comment: it is taken if no other article is there and it
+has more text than the rest of the page.
 """
 
 from __future__ import annotations
@@ -27,23 +29,28 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_SERVING = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+_WORDS = (
+    r"(?:ad|ads|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)"
 )
+#: Whole names made of these words only: ``cookie-banner``, but not ``has-sidebar``, which tells of a layout.
+_SERVING = re.compile(rf"(?:^|\s){_WORDS}(?:[_-]+{_WORDS})*(?:$|\s)", re.IGNORECASE)
 #: Elements that end the line before them; those in ``_LINES`` hold no others of their kind.
 _LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "caption", "figcaption", "summary", "option", "legend"}
 _BOXES = {"body", "main", "article", "section", "div", "header", "footer", "nav", "aside", "form", "ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "blockquote", "pre", "figure", "address", "details", "dialog", "fieldset", "menu", "select", "button", "center"}
 _ALWAYS_SERVING = {"nav", "footer", "aside", "form", "menu", "select", "button", "dialog", "head"}
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's lines: text with single spaces, characters in links, and whether an article holds the line."""
-    found: list[tuple[str, int, bool]] = []
+#: An article or the page's main element, and an article inside an element that serves the page.
+ARTICLE, INNER = 2, 1
+
+
+def lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's lines: text with single spaces, characters in links, and what holds the line: ``ARTICLE``, ``INNER`` or 0."""
+    found: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked, in_link = 0, False
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # element, whether it serves the page, whether an article holds it
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # element, whether it serves the page, which article holds it
 
     def end_line():
         nonlocal linked
@@ -77,8 +84,11 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
                     stack.pop()
                 _, serving, article = stack[-1]
                 marks = " ".join(a or b or c for a, b, c in _MARKS.findall(match[4])) if match[4] else ""
+                if name in ("article", "main"):
+                    article = INNER if serving and name == "article" else article or ARTICLE
+                    serving = False
                 serving = serving or name in _ALWAYS_SERVING or name == "header" and not article or bool(marks) and name not in ("body", "article", "main") and bool(_SERVING.search(marks))
-                stack.append((name, serving, article or name in ("article", "main")))
+                stack.append((name, serving, article))
     if at < len(page) and not stack[-1][1]:
         parts.append(html.unescape(re.sub(r"<[^>]*\Z", "", page[at:])))
     end_line()
@@ -88,16 +98,25 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The page's main text, a blank line between its blocks; empty if it has none."""
     all_lines = lines(page or "")
-    marked = any(article for _, _, article in all_lines)
-    length = np.array([len(text) * (article if marked else 2 * linked <= len(text)) for text, linked, article in all_lines], np.int64)
+    outer = [x for x in all_lines if x[2] != INNER]
+    if any(article for _, _, article in outer):
+        return "\n\n".join(_densest(outer, [article == ARTICLE for _, _, article in outer]))
+    rest = _densest(outer, [2 * linked <= len(text) for text, linked, _ in outer])
+    inner = _densest(all_lines, [article == INNER for _, _, article in all_lines])
+    return "\n\n".join(max(rest, inner, key=lambda found: sum(map(len, found))))
+
+
+def _densest(all_lines: list[tuple[str, int, int]], counted: list[bool]) -> list[str]:
+    """The counted lines between the surge and the dive with most text."""
+    length = np.array([len(line[0]) * own for line, own in zip(all_lines, counted)], np.int64)
     if not length.any():
-        return ""
+        return []
     sums = np.convolve(length, np.ones(WINDOW, np.int64))  # sums[k]: of the window that ends at line k
     filled = np.diff(np.concatenate([[0], sums > 0, [0]]).astype(np.int8))
     surges, dives = np.flatnonzero(filled == 1), np.flatnonzero(filled == -1) - WINDOW + 1
     total = np.concatenate([[0], np.cumsum(length)])
     best = int((total[dives] - total[surges]).argmax())
-    return "\n\n".join(all_lines[k][0] for k in range(surges[best], dives[best]) if length[k])
+    return [all_lines[k][0] for k in range(surges[best], dives[best]) if length[k]]
 
 
 def with_main_text(pages: DataFrame, keep: list[str], source: str = "html") -> DataFrame:

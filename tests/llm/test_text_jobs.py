@@ -248,6 +248,15 @@ def test_main_text():
     assert main_text.main_text(f"{links}<p>Some text here.</p><p>More.</p>{links}") == "Some text here.\n\nMore."
 
 
+def test_main_text_inside_marked_wrappers():
+    for wrapper in ("class='content has-sidebar'", "id='page' class='no-banner'", "class='sidebar'"):
+        assert main_text.main_text(f"<div {wrapper}><article><p>Whole text.</p></article></div><p>Legal</p>") == "Whole text."
+    assert main_text.main_text("<div class='has-sidebar'><p>Whole text.</p><div class='cookie-banner'>Agree?</div></div>") == "Whole text."
+    assert main_text.main_text("<form><main><p>Whole text.</p></main></form>") == "Whole text."
+    comments = "<div class='comments'><article><p>A comment that is longer than the text.</p></article></div>"
+    assert main_text.main_text(f"<article><p>Whole text.</p>{comments}<p>End.</p></article>{comments}") == "Whole text.\n\nEnd."
+
+
 def test_address_rules(spark):
     urls = ["https://A.b.NET/x", "http://www.example.net/en/1", "http://example.com/de/", "http://x.org/fr/a?b#c", "http://my-net/x", "http://a.net", None, "no host", "http://x.org/de/1", "http://q.com?x=1"]
     found = {r.page_id: r for r in url_filter.judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), ["page_id"]).collect()}
