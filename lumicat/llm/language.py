@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumicat.llm.arrow import extend, spans, words
-from lumicat.llm.samples import sampled
+from lumicat.llm.samples import place
 
-#: Labelled texts that the model is fitted on, at most about.
-SAMPLE = 700
+#: Labelled texts of each language that the model is fitted on, at most about.
+SAMPLE = 200
+#: Words that the model is fitted on, at most about; no language gives up words while another has more.
+WORDS = 192_000
 UNKNOWN = "und"
 _SLOTS = 1 << 18
 _NGRAMS = (1, 2, 3, 4)
@@ -137,8 +139,23 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True) + 1e-5
 
 
-def fit(texts: list[str], languages: list[str], turns: int = 20, length: int = 64, seed: int = 7) -> LanguageModel:
-    """Fit the model by gradient steps on the likelihood of switching sequences cut from the texts."""
+def _fair(order: np.ndarray, sizes: np.ndarray, language: np.ndarray, most: int) -> np.ndarray:
+    """The stretches of ``order`` that come first if the language with the fewest words so far is always next, up to ``most`` words."""
+    before = np.zeros(len(order), np.int64)
+    for k in np.unique(language):
+        own = np.flatnonzero(language[order] == k)
+        before[own] = np.cumsum(sizes[order[own]]) - sizes[order[own]]
+    turn = np.argsort(before, kind="stable")
+    return order[turn][(np.cumsum(sizes[order[turn]]) <= most) | (before[turn] == 0)]
+
+
+def fit(texts: list[str], languages: list[str], turns: int = 20, length: int = 64, seed: int = 7, most: int = WORDS) -> LanguageModel:
+    """Fit the model by gradient steps on the likelihood of switching sequences cut from the texts.
+
+    The sequences have ``length`` words each and about ``most`` words together. If the
+    texts have more, all languages get equal parts, or all their words if these are
+    fewer; each gets one stretch of words at least.
+    """
     names = sorted(set(languages))
     k = len(names)
     if not k:
@@ -150,8 +167,10 @@ def fit(texts: list[str], languages: list[str], turns: int = 20, length: int = 6
     edges = np.unique(np.concatenate([[0], np.cumsum(random.integers(8, 65, len(flat) // 8 + 1)), np.cumsum(counts)]))
     edges = edges[edges <= len(flat)]
     order = random.permutation(len(edges) - 1)
+    if len(flat) > most:
+        order = random.permutation(_fair(order, np.diff(edges), label[edges[:-1]], most))
     at = spans(edges[:-1][order], np.diff(edges)[order])
-    at = np.resize(at, max(1, min(len(at) // length, 3000)) * length).reshape(-1, length) if len(at) else np.zeros((0, length), np.int64)
+    at = np.resize(at, -(-len(at) // length) * length).reshape(-1, length)  # the last sequence is filled up from the first
     coded = flat.dictionary_encode()
     word, truth = coded.indices.to_numpy()[at], label[at]
     slots, starts = word_features(coded.dictionary)
@@ -180,13 +199,18 @@ def fit(texts: list[str], languages: list[str], turns: int = 20, length: int = 6
     return LanguageModel(names, weights.astype(np.float32), _softmax(moves))
 
 
-def fit_from(docs: DataFrame, label: str = "lang", rows: int = SAMPLE) -> LanguageModel:
-    """Fit the model on about ``rows`` labelled documents at most; rows without a label or text are left out."""
+def fit_from(docs: DataFrame, label: str = "lang", rows: int = SAMPLE, most: int = WORDS) -> LanguageModel:
+    """Fit the model on about ``rows`` labelled documents of each language and ``most`` words at most.
+
+    Rows without a label or text are left out. A language with fewer documents gives all.
+    """
     known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", label)
-    found = sampled(known, "doc_id", rows).collect()
-    if not found and not known.isEmpty():
-        raise ValueError("none of the labelled documents was sampled: are their doc_id values distinct?")
-    return fit([r[1] for r in found], [r[2] for r in found])
+    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    shares = known.sparkSession.createDataFrame([(name, rows / n) for name, n in counts.items()], "_known string, _share double")
+    found = known.join(F.broadcast(shares), F.col(label) == F.col("_known")).where(place("doc_id") < F.col("_share")).select("text", label).collect()
+    if missing := counts.keys() - {r[1] for r in found}:
+        raise ValueError(f"no labelled document was sampled of {sorted(missing)}: are the doc_id values distinct?")
+    return fit([r[0] for r in found], [r[1] for r in found], most=most)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

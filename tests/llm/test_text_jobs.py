@@ -210,6 +210,16 @@ def test_labelled_documents_without_a_sample_are_an_error(spark):
         language.fit_from(same)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "the cat and the dog with this house of that", "en") for k in range(5000)] + [(5000 + k, "le chat et les chiens avec une maison pour", "fr") for k in range(2)]
+    model = language.fit_from(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    import pyarrow as pa
+
+    assert model.predict(pa.array(["les chiens et une maison", "this dog and that house"]))[0] == ["fr", "en"]
+    few = language.fit(["the cat and the dog with this house"] * 500 + ["le chat et les chiens avec une maison"], ["en"] * 500 + ["fr"], most=640)
+    assert few.predict(pa.array(["les chiens et une maison", "this dog and that house"]))[0] == ["fr", "en"]
+
+
 def test_forward_backward_is_exact():
     rng = np.random.default_rng(1)
     emission, transition = rng.random((700, 3)) + 0.01, rng.random((3, 3))
