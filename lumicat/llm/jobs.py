@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumicat.llm import contamination, copies, language, main_text, near_copies, packing, personal_data, quality, token_files, url_filter
+from lumicat.llm import contamination, copies, language, main_text, near_copies, packing, personal_data, quality, similar_prints, token_files, url_filter
 from lumicat.llm.samples import remainder
 from lumicat.llm.token_ids import tokenizer_path
 
@@ -48,6 +48,12 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copies(_table(spark, folder, "documents")).drop("text_key")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, and the smallest ``doc_id`` among all that chains of similar fingerprints join to it."""
+    found = similar_prints.similar_groups(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model fitted on three of four folds."""
     docs = _table(spark, folder, "documents")
