@@ -101,15 +101,18 @@ PNG = PixelReader(plain_png, read_png)
 
 
 def decode_contents(contents: DataFrame, reader: PixelReader) -> DataFrame:
-    """``DECODED_SCHEMA`` rows for ``(content_sha256, content)``; damaged contents give none."""
+    """``DECODED_SCHEMA`` rows for ``(content_sha256, content)``; damaged contents give none, and each task decodes one only once."""
     schema = pa.schema(
         [("content_sha256", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("channels", pa.int32()), ("data", pa.binary())]
     )
 
     def run(batches):
-        rows, held = [], 0
+        rows, held, seen = [], 0, set()
         for batch in batches:
             for key, content in zip(batch.column("content_sha256"), batch.column("content")):
+                if key.as_py() in seen:
+                    continue
+                seen.add(key.as_py())
                 pixels = reader.read(content.as_py())
                 if pixels is None:
                     continue

@@ -9,7 +9,8 @@ splits the catalog side of that join.
 Error policy ``null`` keeps every row: a NULL location gives NULL outputs and
 no error; bytes that cannot be obtained give NULL outputs and the fetch or
 read error code in ``image_error``; bytes that do not decode give an empty
-palette, NULL model columns and ``undecodable``. Policy ``fail`` raises on
+palette, NULL model columns and ``undecodable``. With ``file_palettes``, a local
+file that is missing or empty gives an empty palette as well. Policy ``fail`` raises on
 the first location that yields no model output.
 """
 
@@ -40,6 +41,7 @@ def location_results(
     dictionary_df: DataFrame | None,
     columns=ALL_COLUMNS,
     on_error: str = "null",
+    file_palettes: bool = False,
 ) -> DataFrame:
     """Per distinct location: requested columns plus ``image_error``."""
     columns = tuple(columns)
@@ -53,29 +55,18 @@ def location_results(
         raise ValueError("a model is needed for features or image_labels")
     if "image_labels" in columns and dictionary_df is None:
         raise ValueError("a label dictionary is needed for image_labels")
-    if on_error == "null":
-        run.reduced(palettes="palette" in columns, model=model if needs_model else None)  # everything in one pass
-    outcomes = run.location_outcomes()
     if on_error == "fail":
-        bad = outcomes.filter(F.col("image_error").isNotNull()).select("image_url", "image_error").limit(1).collect()
+        bad = run.location_outcomes().filter(F.col("image_error").isNotNull()).select("image_url", "image_error").limit(1).collect()
         if bad:
             raise ImageFailure(f"{bad[0].image_url}: {bad[0].image_error}")
-        run.reduced(palettes="palette" in columns, model=model if needs_model else None)
-    out = outcomes
+    found = run.reduced(palettes="palette" in columns, model=model if needs_model else None)  # everything in one pass
+    wanted = [c for c, asked in (("palette", "palette" in columns), ("features", needs_model), ("scores", needs_model)) if asked]
+    out = run.location_outcomes(found.select("content_sha256", *wanted))
     if "palette" in columns:
-        out = out.join(run.palettes(), "content_sha256", "left").withColumn(
-            "palette",
-            F.when(F.col("decodable"), F.col("palette")).when(F.col("error").isNull(), empty_palette()),
-        )
-    if needs_model:
-        scored = run.model_outputs(model)
-        out = out.join(scored, "content_sha256", "left")
-        if "image_labels" in columns:
-            out = labels.with_top1(out, dictionary_df, "scores").withColumn(
-                "image_labels", F.when(F.col("decodable"), F.struct("score", "tag"))
-            )
-        if "features" in columns:
-            out = out.withColumn("features", F.when(F.col("decodable"), F.col("features")))
+        no_file = F.col("image_error").isin("missing_file", "empty_file") & F.lit(file_palettes)
+        out = out.withColumn("palette", F.when(F.col("decodable"), F.col("palette")).when(F.col("error").isNull() | no_file, empty_palette()))
+    if "image_labels" in columns:
+        out = labels.with_top1(out, dictionary_df, "scores").withColumn("image_labels", F.when(F.col("decodable"), F.struct("score", "tag")))
     return out.select("image_url", "is_remote", "error", "decodable", *columns, "image_error")
 
 
@@ -118,10 +109,11 @@ def enrich(
     columns=ALL_COLUMNS,
     on_error: str = "null",
     hot_threshold: int = HOT_LOCATION_ROWS,
+    file_palettes: bool = False,
 ) -> DataFrame:
     """Every catalog row with the requested columns and ``image_error`` added."""
     columns = tuple(columns)
-    results = location_results(run, model, dictionary_df, columns, on_error).select("image_url", *columns, "image_error")
+    results = location_results(run, model, dictionary_df, columns, on_error, file_palettes).select("image_url", *columns, "image_error")
     base = catalog.drop(*[c for c in (*columns, "image_error") if c in catalog.columns])
     return join_per_location(base, results, hot_threshold).select(*base.columns, *columns, "image_error")
 

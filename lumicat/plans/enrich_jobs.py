@@ -22,18 +22,21 @@ from lumicat.sources import catalog_db, label_files
 from lumicat.sources.tables import replace_table, restore_table
 
 
-def enriched_rows(inputs: CatalogInputs, catalog: DataFrame, columns=ALL_COLUMNS, on_error: str = "null") -> DataFrame:
-    """Typed enrichment of ``catalog``; the label dictionary is checked before any scoring."""
+def enriched_rows(inputs: CatalogInputs, catalog: DataFrame, columns=ALL_COLUMNS, on_error: str = "null", file_palettes: bool = False) -> DataFrame:
+    """Typed enrichment of ``catalog``; the label dictionary is checked before any scoring.
+
+    With ``file_palettes``, local files that are missing or empty have an empty palette, not NULL.
+    """
     columns = tuple(columns)
     dictionary_df = inputs.dictionary() if "image_labels" in columns else None
     needs_model = "features" in columns or "image_labels" in columns
     run = inputs.image_run(catalog)
-    return enrich(catalog, run, inputs.model() if needs_model else None, dictionary_df, columns, on_error)
+    return enrich(catalog, run, inputs.model() if needs_model else None, dictionary_df, columns, on_error, file_palettes=file_palettes)
 
 
 def enrich_catalog(spark: SparkSession, root: str, columns=ALL_COLUMNS) -> DataFrame:
     inputs = CatalogInputs(spark, root)
-    return enriched_rows(inputs, inputs.catalog(), columns)
+    return enriched_rows(inputs, inputs.catalog(), columns, file_palettes=True)
 
 
 def save_enriched(inputs: CatalogInputs, catalog: DataFrame, target: str, columns=ALL_COLUMNS) -> DataFrame:
@@ -75,7 +78,7 @@ def enrich_query_to_table(
     (``database``: ``driver``, ``properties``), else of the session and a Parquet folder.
     """
     catalog = catalog_db.read_query(inputs.spark, query_path, connection, **database)
-    rows = to_storage(enriched_rows(inputs, catalog)).drop("image_error")
+    rows = to_storage(enriched_rows(inputs, catalog, file_palettes=True)).drop("image_error")
     return from_storage(catalog_db.write_and_read(rows, target, mode, connection, **database))
 
 
@@ -90,7 +93,7 @@ def catalog_top_labels(inputs: CatalogInputs, catalog: DataFrame, k: int = 1) ->
     )
     in_order = F.transform("ranked", lambda c: F.struct(c["score"].alias("score"), c["tag"].alias("tag")))
     lists = ranked.select("content_sha256", in_order.alias("image_labels"))
-    located = run.location_outcomes().filter("decodable").join(lists, "content_sha256").select("image_url", "image_labels")
+    located = run.location_outcomes(lists).filter("decodable").select("image_url", "image_labels")
     base = catalog.drop("image_labels")
     return join_per_location(base, located).select(*base.columns, "image_labels")
 
@@ -170,5 +173,5 @@ def sync_with_catalog(inputs: CatalogInputs, catalog: DataFrame, target: str) ->
     same = (F.col("id") == F.col("stored_id")) & F.col("image_url").eqNullSafe(F.col("stored_url"))
     kept = today.join(stored, same).select(*STORED_COLUMNS).distinct()
     todo = today.join(stored, same, "left_anti")
-    fresh = to_storage(enriched_rows(inputs, todo)).select(*STORED_COLUMNS)
+    fresh = to_storage(enriched_rows(inputs, todo, file_palettes=True)).select(*STORED_COLUMNS)
     return replace_table(kept.unionByName(fresh), target)

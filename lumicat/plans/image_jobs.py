@@ -55,7 +55,7 @@ def decode_report(run) -> DataFrame:
     images = run.reduced(sums=True).select(
         "content_sha256", "width", "height", "channels", *[F.col("sums")[i].alias(f"sum_{c}") for i, c in enumerate("rgb")]
     )
-    located = run.location_outcomes().filter(F.col("error").isNull()).join(images, "content_sha256", "left")
+    located = run.location_outcomes(images).filter(F.col("error").isNull())
     cols = ["width", "height", "channels", "sum_r", "sum_g", "sum_b"]
     return located.select("image_url", "decodable", *[F.when(F.col("decodable"), F.col(c)).alias(c) for c in cols])
 
@@ -67,7 +67,7 @@ def image_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def image_dimensions_profile(spark: SparkSession, root: str) -> DataFrame:
     run = CatalogInputs(spark, root).image_run()
-    ok = run.location_outcomes().filter("decodable").join(run.reduced(), "content_sha256")
+    ok = run.location_outcomes(run.reduced()).filter("decodable")
     return ok.groupBy("width", "height", "channels").agg(F.count("*").alias("images"))
 
 
@@ -143,17 +143,15 @@ def inference_error_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def color_palette(spark: SparkSession, root: str) -> DataFrame:
     run = CatalogInputs(spark, root).image_run()
-    found = run.palettes()
-    got = run.location_outcomes().filter(F.col("error").isNull())
-    return got.join(found, "content_sha256", "left").select(
+    got = run.location_outcomes(run.palettes()).filter(F.col("error").isNull())
+    return got.select(
         "image_url", F.when(F.col("decodable"), F.col("palette")).otherwise(empty_palette()).alias("palette")
     )
 
 
 def catalog_palettes(catalog: DataFrame, run, hot_threshold: int | None = None) -> DataFrame:
     """Palette per catalog row: ``[]`` for unreadable files and undecodable bytes, NULL for failed fetches."""
-    found = run.palettes()
-    per_loc = run.location_outcomes().join(found, "content_sha256", "left").select(
+    per_loc = run.location_outcomes(run.palettes()).select(
         "image_url",
         F.when(F.col("decodable"), F.col("palette"))
         .when(F.col("error").isNull() | ~F.col("is_remote"), empty_palette())
@@ -172,8 +170,7 @@ def palette_for_catalog(spark: SparkSession, root: str) -> DataFrame:
 def _decodable_outputs(inputs: CatalogInputs, run=None, model=None) -> DataFrame:
     run = run or inputs.image_run()
     outputs = run.model_outputs(model or inputs.model())
-    located = run.location_outcomes().filter("decodable").select("image_url", "content_sha256")
-    return located.join(outputs, "content_sha256", "inner")
+    return run.location_outcomes(outputs).filter("decodable").select("content_sha256", "image_url", "features", "scores")
 
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:

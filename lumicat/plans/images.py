@@ -25,6 +25,7 @@ from lumicat.operators.palette import palette
 from lumicat.operators.pixels import PNG, PixelReader, decode_contents
 from lumicat.operators.staging import open_filesystem
 from lumicat.session import new_run_dir
+from lumicat.sources.tables import table_exists
 
 
 def _write_files(contents: DataFrame, folder: str) -> DataFrame:
@@ -54,11 +55,15 @@ class ImageRun:
     """Image work for one catalog; each step runs at most once per run.
 
     ``reader`` decodes the contents it accepts where they are; with None, and for all
-    other contents, Spark's image source decodes files. ``store`` is the folder of
-    these files. Runs over the same images can share one: contents it already holds
-    are not written again. Each pass reads sub-folders of about ``files_per_listing``
+    other contents, Spark's image source decodes files. ``store`` is the folder of the
+    obtained bytes and these files. Runs over the same images can share one: a later run
+    obtains and writes only what the store lacks, and with ``retry`` also locations that
+    failed before. Each pass reads sub-folders of about ``files_per_listing``
     files in turn, so Spark never lists the whole store at once. With ``allowed``, a condition on
     ``image_url``, other locations are never opened; their error is ``not_allowed``.
+
+    Bytes never move once they are stored: tasks decode them where they lie, and only
+    results meet by digest.
     """
 
     def __init__(
@@ -75,6 +80,7 @@ class ImageRun:
         files_per_listing: int = 100_000,
         allowed: Column | None = None,
         reader: PixelReader | None = PNG,
+        retry: bool = False,
     ):
         self.spark = spark
         self.catalog = catalog
@@ -85,6 +91,8 @@ class ImageRun:
         self.color_count = color_count
         self.quality = quality
         self.store = store or f"{self.folder}/stage"
+        self.shared = store is not None
+        self.retry = retry
         self.files_per_listing = files_per_listing
         self.allowed = allowed
         self.reader = reader
@@ -96,62 +104,78 @@ class ImageRun:
     def locations(self) -> DataFrame:
         return distinct_locations(self.catalog)
 
-    def obtained(self) -> DataFrame:
+    def obtained(self, locations: DataFrame | None = None) -> DataFrame:
         """Per distinct location: ``image_url, is_remote, content, error``; nothing is stored."""
+        locations = self.locations if locations is None else locations
         if self.allowed is None:
-            return obtain(self.locations, self.transport, self.file_store, self.max_bytes)
-        marked = self.locations.withColumn("allowed", F.coalesce(self.allowed, F.lit(False)))
+            return obtain(locations, self.transport, self.file_store, self.max_bytes)
+        marked = locations.withColumn("allowed", F.coalesce(self.allowed, F.lit(False)))
         blocked = marked.filter(~F.col("allowed")).select(
             "image_url", "is_remote", F.lit(None).cast("binary").alias("content"), F.lit("not_allowed").alias("error")
         )
         return obtain(marked.filter("allowed"), self.transport, self.file_store, self.max_bytes).unionByName(blocked)
 
     def located_contents(self) -> DataFrame:
-        """``metadata`` with ``content`` and ``in_place`` (whether ``reader`` decodes it), stored once."""
+        """``metadata`` with ``content`` and ``in_place`` (whether ``reader`` decodes it), for all that the store holds."""
         if self._contents is None:
-            path = f"{self.folder}/obtained"
-            in_place = self.reader.accepts(F.col("content")) if self.reader else F.lit(False)
-            dec.with_digest(self.obtained()).select(
-                "image_url",
-                "is_remote",
-                "error",
-                "content_sha256",
-                F.length("content").cast("long").alias("size_bytes"),
-                F.lower(F.hex(F.substring("content", 1, 8))).alias("head_hex"),
-                "complete",
-                (F.col("complete") & F.coalesce(in_place, F.lit(False))).alias("in_place"),
-                "content",
-            ).write.parquet(path)
+            path = f"{self.store}/contents"
+            locations = self.locations
+            if self.shared and table_exists(self.spark, path):
+                held = self.spark.read.parquet(path)
+                held = held.filter(F.col("error").isNull()) if self.retry else held
+                locations = locations.join(held.select("image_url"), "image_url", "left_anti")
+            if not self.shared or not locations.isEmpty():
+                self._with_facts(self.obtained(locations)).write.mode("append").parquet(path)
             self._contents = self.spark.read.parquet(path)
-        return self._contents
+        accepted = self.reader.accepts(F.col("content")) if self.reader else F.lit(False)
+        return self._contents.withColumn("in_place", F.col("complete") & F.coalesce(accepted, F.lit(False)))
+
+    @staticmethod
+    def _with_facts(obtained: DataFrame) -> DataFrame:
+        return dec.with_digest(obtained).select(
+            "image_url",
+            "is_remote",
+            "error",
+            "content_sha256",
+            F.length("content").cast("long").alias("size_bytes"),
+            F.lower(F.hex(F.substring("content", 1, 8))).alias("head_hex"),
+            "complete",
+            "content",
+        )
 
     def metadata(self) -> DataFrame:
         """Per distinct location: ``is_remote, error, content_sha256, size_bytes, head_hex, complete``."""
-        return self.located_contents().drop("content", "in_place")
-
-    def _distinct_contents(self, in_place: bool) -> DataFrame:
-        whole = self.located_contents().filter(F.col("complete") & (F.col("in_place") == in_place))
-        return whole.groupBy("content_sha256").agg(F.first("content").alias("content"))
+        facts = self.located_contents().drop("content", "in_place")
+        if not self.shared:
+            return facts
+        own = facts.join(self.locations.select("image_url"), "image_url", "left_semi")
+        row = F.struct(*[c for c in facts.columns if c != "image_url"])
+        best = own.groupBy("image_url").agg(F.min_by(row, F.col("error").isNotNull()).alias("row"))  # a later success counts
+        return best.select("image_url", "row.*")
+
+    def _whole_contents(self, in_place: bool) -> DataFrame:
+        """The complete contents as they lie; bytes found at several locations may occur more than once."""
+        return self.located_contents().filter(F.col("complete") & (F.col("in_place") == in_place)).select("content_sha256", "content")
 
     def listings(self) -> list[list[str]]:
         """The sub-folders with this run's files, written on the first call, in listings of bounded size."""
         if self._listings is not None:
             return self._listings
-        written = _write_files(self._distinct_contents(in_place=False), self.store)
+        written = _write_files(self._whole_contents(in_place=False), f"{self.store}/files")
         sizes = written.groupBy("sub").agg(F.sum("files").alias("files")).orderBy("sub").collect()
         groups, files = [], 0
         for row in sizes:  # at most 256
             if not groups or files + row.files > self.files_per_listing:
                 groups.append([])
                 files = 0
-            groups[-1].append(f"{self.store}/{row['sub']}")
+            groups[-1].append(f"{self.store}/files/{row['sub']}")
             files += row.files
         self._listings = groups
         return groups
 
     def _decoded_files(self, folders: list[str]) -> DataFrame:
         # Starting from the top of a small store is much faster than from each sub-folder.
-        start = self.store if len(self.listings()) == 1 else folders
+        start = f"{self.store}/files" if len(self.listings()) == 1 else folders
         images = self.spark.read.format("image").option("recursiveFileLookup", "true").load(start)
         return images.select(
             F.regexp_extract("image.origin", r"([0-9a-f]{64})$", 1).alias("content_sha256"),
@@ -162,8 +186,11 @@ class ImageRun:
         ).filter(F.col("width") > 0)
 
     def decoded_parts(self) -> list[DataFrame]:
-        """The decodable contents, in tables to be read one after the other: ``content_sha256, width, height, channels, data``."""
-        in_place = [decode_contents(self._distinct_contents(in_place=True), self.reader)] if self.reader else []
+        """The decodable contents, in tables to be read one after the other: ``content_sha256, width, height, channels, data``.
+
+        A content that several tasks read occurs once for each.
+        """
+        in_place = [decode_contents(self._whole_contents(in_place=True), self.reader)] if self.reader else []
         files = [self._decoded_files(folders) for folders in self.listings()]
         return in_place + files or [self.spark.createDataFrame([], dec.DECODED_SCHEMA)]
 
@@ -198,7 +225,7 @@ class ImageRun:
             out = part.select(*columns)
             if model is not None:
                 out = out.select("*", F.element_at("outputs", 1).alias("features"), F.element_at("outputs", 2).alias("scores")).drop("outputs")
-            out.write.parquet(f"{path}/part={number}")
+            out.dropDuplicates(["content_sha256"]).write.parquet(f"{path}/part={number}")
         self._reduced[frozenset(wanted)] = self.spark.read.parquet(path).drop("part")
         return self._reduced[frozenset(wanted)]
 
@@ -210,15 +237,22 @@ class ImageRun:
         """``(content_sha256, features, scores)``"""
         return self.reduced(model=source, load_counter=load_counter).select("content_sha256", "features", "scores")
 
-    def location_outcomes(self) -> DataFrame:
+    def location_outcomes(self, results: DataFrame | None = None) -> DataFrame:
         """Per distinct location: ``metadata`` columns with ``decodable`` and ``image_error``.
 
         ``image_error`` is the fetch or read error, ``undecodable`` for bytes
-        that do not decode, else NULL.
+        that do not decode, else NULL. ``results``, what a pass found for each decodable
+        content, adds its columns, NULL for other locations.
         """
-        ok = self.reduced().select("content_sha256", F.lit(True).alias("__ok"))
-        decodable = F.col("error").isNull() & F.col("complete") & F.coalesce("__ok", F.lit(False))
-        return self.metadata().join(ok, "content_sha256", "left").select(
+        results = self.reduced().select("content_sha256") if results is None else results
+        added = [c for c in results.columns if c != "content_sha256"]
+        facts = self.metadata()
+        # Locations without bytes have no digest; in the join they would all meet in one task.
+        blank = [F.lit(None).cast(results.schema[c].dataType).alias(c) for c in added]
+        without = facts.filter(F.col("content_sha256").isNull()).select("*", *blank, F.lit(None).cast("boolean").alias("__ok"))
+        found = facts.filter(F.col("content_sha256").isNotNull()).join(results.withColumn("__ok", F.lit(True)), "content_sha256", "left")
+        decodable = F.col("error").isNull() & F.coalesce("__ok", F.lit(False))
+        return found.unionByName(without).select(
             "image_url",
             "is_remote",
             "error",
@@ -227,6 +261,7 @@ class ImageRun:
             "head_hex",
             decodable.alias("decodable"),
             F.when(F.col("error").isNotNull(), F.col("error")).when(~decodable, F.lit("undecodable")).alias("image_error"),
+            *added,
         )
 
 
@@ -236,9 +271,10 @@ class FolderRun(ImageRun):
     def __init__(self, spark: SparkSession, files: DataFrame, **settings):
         super().__init__(spark, files.select(F.col("path").alias("image_url")), None, files, **settings)
 
-    def obtained(self) -> DataFrame:
+    def obtained(self, locations: DataFrame | None = None) -> DataFrame:
+        files = self.file_store if locations is None else self.file_store.join(locations.select(F.col("image_url").alias("path")), "path", "left_semi")
         empty = F.coalesce(F.length("content"), F.lit(0)) == 0
-        return self.file_store.select(
+        return files.select(
             F.col("path").alias("image_url"),
             F.lit(False).alias("is_remote"),
             F.when(~empty, F.col("content")).alias("content"),

@@ -23,14 +23,25 @@ DEFAULT_CLASS_MAP = "classes_v1.pbtxt"
 
 
 class CatalogInputs:
-    """``allowed``, a condition on ``image_url``, keeps image runs from opening other locations."""
+    """``allowed``, a condition on ``image_url``, keeps image runs from opening other locations.
 
-    def __init__(self, spark: SparkSession, root: str, class_map_file: str = DEFAULT_CLASS_MAP, allowed: Column | None = None):
+    With ``image_store``, a folder, all image runs share the bytes they obtain.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        class_map_file: str = DEFAULT_CLASS_MAP,
+        allowed: Column | None = None,
+        image_store: str | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self.class_map_file = class_map_file
         self.allowed = allowed
+        self.image_store = image_store
         self._model = None
 
     def catalog(self) -> DataFrame:
@@ -44,7 +55,7 @@ class CatalogInputs:
 
     def image_run(self, catalog: DataFrame | None = None, max_bytes: int = MAX_BYTES) -> ImageRun:
         catalog = self.catalog() if catalog is None else catalog
-        return ImageRun(self.spark, catalog, self.transport(), self.file_store(), max_bytes, allowed=self.allowed)
+        return ImageRun(self.spark, catalog, self.transport(), self.file_store(), max_bytes, allowed=self.allowed, store=self.image_store)
 
     def class_map(self, file_name: str | None = None) -> DataFrame:
         return label_files.class_map(self.tables.class_map_lines, file_name or self.class_map_file)

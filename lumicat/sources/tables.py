@@ -29,6 +29,12 @@ def _paths(spark: SparkSession, table: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether a finished write has left a Parquet folder at ``table``."""
+    path, files = _paths(spark, table)
+    return files.exists(path.suffix("/_SUCCESS"))
+
+
 def restore_table(spark: SparkSession, table: str) -> None:
     """Put the newest earlier version back if a stop during :func:`replace_table` left no table."""
     path, files = _paths(spark, table)

@@ -97,3 +97,42 @@ def test_readback_of_malformed_text(spark):
     assert got[1].p is None and got[1].f is None and got[1].l is None
     assert got[2].p == [] and got[2].f == [] and (got[2].l.score, got[2].l.tag) == (0.125, "")
     assert got[3].p is None and got[3].f is None and got[3].l is None
+
+
+@pytest.fixture(scope="module")
+def odd_files(spark, small, tmp_path_factory):
+    """The small tables with a catalog of three local files: one missing, one empty, one good."""
+    root = tmp_path_factory.mktemp("odd-files")
+    for table in os.listdir(small):
+        if table not in ("product_images.parquet", "image_files.parquet"):
+            (root / table).symlink_to(os.path.join(small, table))
+    files = spark.read.parquet(f"{small}/image_files.parquet")
+    good = files.filter("size_bytes > 60").orderBy("path").limit(5).union(files.orderBy("path").limit(1).withColumn("path", F.lit("file:/made-up/empty.png")).withColumn("content", F.lit(b"")))
+    good.write.parquet(f"{root}/image_files.parquet")
+    path = good.orderBy(F.desc("size_bytes"), "path").first().path.removeprefix("file:")
+    rows = [(1, "/made-up/missing.png"), (2, "/made-up/empty.png"), (3, path)]
+    catalog = spark.read.parquet(f"{small}/product_images.parquet").limit(1).drop("id", "image_url")
+    spark.createDataFrame(rows, "id long, image_url string").crossJoin(catalog).write.parquet(f"{root}/product_images.parquet")
+    return str(root)
+
+
+def test_palettes_of_local_files_without_bytes(spark, odd_files, tmp_path):
+    """Empty where enrichment is typed, goes to a database or follows the catalog; NULL in appended rows."""
+    typed = {r.id: r for r in enrich_jobs.enrich_catalog(spark, odd_files).collect()}
+    assert [typed[i].image_error for i in (1, 2)] == ["missing_file", "empty_file"]
+    assert typed[1].palette == typed[2].palette == [] and typed[1].features is None and typed[2].image_labels is None
+    appended = {r.id: r.palette for r in enrich_jobs.enrich_and_save_catalog(spark, odd_files).collect()}
+    assert appended[1] is None and appended[2] is None
+
+    inputs = CatalogInputs(spark, odd_files)
+    columns = ["id", "image_url", "product_id", "product_name", "product_url", "category_name"]
+    inputs.catalog().createOrReplaceTempView("catalog_with_odd_files")
+    query = tmp_path / "catalog.sql"
+    query.write_text(f"SELECT {', '.join(columns)} FROM catalog_with_odd_files")
+    saved = {r.id: r.palette for r in enrich_jobs.enrich_query_to_table(inputs, str(query), str(tmp_path / "saved")).collect()}
+    target = str(tmp_path / "synced")
+    none = inputs.catalog().select(*columns, *[F.lit(None).cast("string").alias(c) for c in enrich_jobs.ALL_COLUMNS]).limit(0)
+    none.write.parquet(target)
+    synced = {r.id: r.palette for r in enrich_jobs.sync_with_catalog(inputs, inputs.catalog(), target).collect()}
+    assert saved[1] == saved[2] == [] and synced[1] == synced[2] == "[]"
+    assert saved[3] == typed[3].palette

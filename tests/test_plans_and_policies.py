@@ -77,3 +77,24 @@ def test_hot_locations_give_the_same_rows(spark, small):
     split = join_per_location(catalog, results, hot_threshold=3)
     assert split.count() == catalog.count()
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+def test_stored_bytes_never_move_and_are_shared(spark, small, tmp_path):
+    """After the bytes are stored no exchange carries them, and a second run over the same images writes nothing."""
+    from lumicat.plans.inputs import CatalogInputs
+
+    store = tmp_path / "images"
+    inputs = CatalogInputs(spark, small, image_store=str(store))
+    run = inputs.image_run()
+    run.located_contents()
+    for part in [*run.decoded_parts(), run.metadata()]:
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+        assert not [line for line in exchanges if "content#" in line] and ("content#" not in plan or not exchanges)
+    written = sorted(store.rglob("*.parquet"))
+    alone = {tuple(r) for r in CatalogInputs(spark, small).image_run().location_outcomes().collect()}
+    again = inputs.image_run()
+    assert {tuple(r) for r in again.location_outcomes().collect()} == alone
+    assert sorted(store.rglob("*.parquet")) == written
+    fewer = inputs.image_run(inputs.catalog().limit(20))
+    assert fewer.location_outcomes().count() == fewer.locations.count()
