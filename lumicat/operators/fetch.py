@@ -62,6 +62,17 @@ class TableTransport:
     responses: DataFrame
     max_redirects: int = MAX_REDIRECTS
 
+    def requests(self, locations: DataFrame) -> list[DataFrame]:
+        """The requests of each hop, ``image_url, hop, url, status``: those of the locations, then of their redirects."""
+        answers = self.responses.select(F.col("url").alias("__url"), F.col("status").cast("int").alias("status"), F.col("location").alias("__next"))
+        asked = locations.select("image_url", F.col("image_url").alias("url"))
+        hops = []
+        for hop in range(self.max_redirects + 1):
+            answered = asked.join(answers, F.col("url") == F.col("__url"), "left")
+            hops.append(answered.select("image_url", F.lit(hop).alias("hop"), "url", "status"))
+            asked = answered.filter(F.col("status").between(300, 399) & F.col("__next").isNotNull()).select("image_url", F.col("__next").alias("url"))
+        return hops
+
     def resolve(self, requests: DataFrame) -> DataFrame:
         """Follow each request with one join for each hop and one for the final body."""
         answers = self.responses.select(

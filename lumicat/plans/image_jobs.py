@@ -14,6 +14,7 @@ from lumicat.functions.storage_json import features_json, palette_json, parse_pa
 from lumicat.operators import labels
 from lumicat.operators.fetch import distinct_locations, fetch, read_files
 from lumicat.operators.inference import ModelSource, QuadrantModel, from_file, ship_bytes
+from lumicat.operators.pacing import paced
 from lumicat.operators.similarity import embedding_vectors, exact_top_k
 from lumicat.plans.enrich import empty_palette
 from lumicat.plans.inputs import CatalogInputs, rows_per_location
@@ -267,3 +268,12 @@ def palette_drift(inputs: CatalogInputs, stored: DataFrame) -> DataFrame:
 def palette_drift_report(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     return palette_drift(inputs, inputs.tables.enriched_images)
+
+
+def download_with_host_limit(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The plan of all requests for remote catalog images, at most ``limit`` a second for each host; bytes and errors are stored."""
+    inputs = CatalogInputs(spark, root)
+    remote = distinct_locations(inputs.catalog()).filter("is_remote")
+    plan = paced(inputs.transport().requests(remote), limit)
+    fetch(remote, inputs.transport()).write.parquet(new_run_dir(spark, "downloads"))
+    return plan

@@ -23,6 +23,7 @@ from lumicat.operators.fetch import MAX_BYTES, distinct_locations, obtain
 from lumicat.operators.inference import ModelSource, inference_udf
 from lumicat.operators.palette import palette
 from lumicat.operators.pixels import PNG, PixelReader, decode_contents
+from lumicat.operators.same_picture import signatures
 from lumicat.operators.staging import open_filesystem
 from lumicat.session import new_run_dir
 from lumicat.sources.tables import table_exists
@@ -198,15 +199,16 @@ class ImageRun:
         """All decodable contents: ``content_sha256, width, height, channels, data``."""
         return reduce(DataFrame.unionByName, self.decoded_parts())
 
-    def reduced(self, palettes: bool = False, sums: bool = False, model: ModelSource | None = None, load_counter=None) -> DataFrame:
+    def reduced(self, palettes: bool = False, sums: bool = False, cells: bool = False, model: ModelSource | None = None, load_counter=None) -> DataFrame:
         """Per decodable content: ``content_sha256, width, height, channels`` and what is asked for.
 
-        ``palettes`` adds ``palette``, ``sums`` adds ``sums`` (red, green, blue),
+        ``palettes`` adds ``palette``, ``sums`` adds ``sums`` (red, green, blue), ``cells``
+        adds ``cells`` (the signature that tells the same picture at other sizes),
         ``model`` adds ``features`` and ``scores``. One pass decodes each image
         and computes all of them; later calls read the stored values, as long as
         they ask for no more.
         """
-        wanted = {name for name, asked in (("palette", palettes), ("sums", sums)) if asked}
+        wanted = {name for name, asked in (("palette", palettes), ("sums", sums), ("cells", cells)) if asked}
         if model is not None:
             wanted.add(model.identity())
         for have, table in self._reduced.items():
@@ -219,6 +221,8 @@ class ImageRun:
             columns.append(palette(self.color_count, self.quality)(*image).alias("palette"))
         if sums:
             columns.append(dec.channel_sums(*image).alias("sums"))
+        if cells:
+            columns.append(signatures(*image).alias("cells"))
         if model is not None:
             columns.append(inference_udf(model, load_counter)(*image).alias("outputs"))
         for number, part in enumerate(self.decoded_parts()):
