@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumicat.llm.arrow import extend, spans, words
-from lumicat.llm.tables import stored
+from lumicat.llm.tables import numbered, stored
 
 WINDOW = 13
 #: Characters of benchmark text searched for in one pass; more items take more passes over the documents.
@@ -105,7 +105,7 @@ def _passes(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str | None]]
     yield ids, texts
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW, text: str = "text") -> DataFrame:
     """The columns ``keep`` of every document, and what its whole text shares with the benchmark.
 
     ``docs`` needs ``text``, ``benchmark`` ``item_id`` and ``text``. Added columns:
@@ -114,7 +114,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], window
     the empty string). A null text has no words. An empty benchmark hits nothing.
     """
     spark = docs.sparkSession
-    state = docs.select(*keep, docs["text"].alias("_text"), F.lit(None).cast("binary").alias("_hits"), F.array().cast("array<string>").alias("_items"))
+    state = docs.select(*keep, docs[text].alias("_text"), F.lit(None).cast("binary").alias("_hits"), F.array().cast("array<string>").alias("_items"))
     passes = _passes(benchmark)
     now = next(passes)
     while now:
@@ -165,4 +165,5 @@ def contaminated():
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    return find_passages(docs, benchmark, docs.columns).where(~contaminated()).select(*docs.columns)
+    plain, text = numbered(docs)
+    return find_passages(plain, benchmark, plain.columns, text=text).where(~contaminated()).select(*plain.columns).toDF(*docs.columns)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lumicat.llm.arrow import extend, spans, words
 from lumicat.llm.samples import place
+from lumicat.llm.tables import numbered
 
 #: Labelled texts of each language that the model is fitted on, at most about.
 SAMPLE = 200
@@ -99,6 +100,27 @@ def forward_backward(emission: np.ndarray, transition: np.ndarray, first: np.nda
     return ahead / ahead.sum(axis=1, keepdims=True)
 
 
+def pair_probabilities(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For chains of equal length ``(chain, word, label)``: each word's label probabilities, and the sum over all neighbours of the
+    probability of each pair of labels."""
+    scaled = lambda x: x / x.sum(axis=-1, keepdims=True)
+    ahead, after = np.empty_like(emission), np.ones_like(emission)
+    ahead[:, 0] = scaled(emission[:, 0])
+    for t in range(1, emission.shape[1]):
+        ahead[:, t] = scaled(ahead[:, t - 1] @ transition * emission[:, t])
+    for t in range(emission.shape[1] - 1, 0, -1):
+        after[:, t - 1] = scaled((after[:, t] * emission[:, t]) @ transition.T)
+    joint = ahead[:, :-1, :, None] * transition * (emission * after)[:, 1:, None, :]
+    joint /= joint.sum(axis=(2, 3), keepdims=True)
+    return scaled(ahead * after), joint.sum(axis=(0, 1))
+
+
+def transition_gradient(moves: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Slope of the log-likelihood in ``moves``, given how often pairs of labels were seen and how often the model expects them."""
+    excess = seen - expected
+    return excess - _softmax(moves) * excess.sum(axis=1, keepdims=True)
+
+
 @dataclass
 class LanguageModel:
     """Weights per feature slot and language, and the transitions between the languages of neighbouring words."""
@@ -177,23 +199,19 @@ def fit(texts: list[str], languages: list[str], turns: int = 20, length: int = 6
     owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(slots)))
     weights, moves = np.zeros((_SLOTS, k)), np.zeros((k, k))
     squares, move_squares = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
-    first = np.zeros(word.size, bool)
-    first[::length] = True
     goal = np.eye(k)[truth.reshape(-1)]
     seen = sum(np.eye(k)[truth[:, t - 1]].T @ np.eye(k)[truth[:, t]] for t in range(1, length))
     for _ in range(turns if word.size else 0):
         scores = np.add.reduceat(weights[slots], starts, axis=0)
         transition = _softmax(moves)
         emission = _softmax(scores)[word.reshape(-1)]
-        probability = forward_backward(emission, transition, first)
-        pull = goal - probability
+        probability, expected = pair_probabilities(emission.reshape(-1, length, k), transition)
+        pull = goal - probability.reshape(-1, k)
         own = np.stack([np.bincount(word.reshape(-1), pull[:, j], len(starts)) for j in range(k)], axis=1) / len(goal)
         step = np.stack([np.bincount(slots, own[owner, j], _SLOTS) for j in range(k)], axis=1) - 1e-7 * weights
         squares += step**2
         weights += 0.2 * step / np.sqrt(squares)
-        pairs = probability.reshape(-1, length, k)
-        expected = np.einsum("sti,stj->ij", pairs[:, :-1], pairs[:, 1:])
-        step = (seen - expected) / len(goal)
+        step = transition_gradient(moves, seen, expected) / len(goal)
         move_squares += step**2
         moves += 0.2 * step / np.sqrt(move_squares)
     return LanguageModel(names, weights.astype(np.float32), _softmax(moves))
@@ -213,12 +231,22 @@ def fit_from(docs: DataFrame, label: str = "lang", rows: int = SAMPLE, most: int
     return fit([r[0] for r in found], [r[1] for r in found], most=most)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every document, the language of its whole text (``_lang``) and the share of words in it (``_score``)."""
+def with_language(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of every document, the language of its whole text (``_lang``) and the share of words in it (``_score``).
+
+    Each row is judged by itself: repeated rows give repeated results, an empty table gives none. ``keep``
+    must not name the added columns; other columns may have any name.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return extend(docs, "text", keep, "_lang string, _score double", lambda batch: list(shared.value.predict(batch.column(batch.num_columns - 1))))
+    return extend(docs, text, keep, "_lang string, _score double", lambda batch: list(shared.value.predict(batch.column(batch.num_columns - 1))))
 
 
 def drop_unknown(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
-    """The documents with a main language that at least the share ``least`` of their words is in, with all their columns."""
-    return with_language(docs, model, docs.columns).where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= least)).select(*docs.columns)
+    """The documents with a main language that at least the share ``least`` of their words is in, with all their columns.
+
+    A model that was fitted without any labels knows no language and rejects nothing.
+    """
+    if not model.languages:
+        return docs
+    plain, text = numbered(docs)
+    return with_language(plain, model, plain.columns, text).where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= least)).select(*plain.columns).toDF(*docs.columns)

@@ -1,19 +1,23 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped, with all that only serves the page: scripts, menus, forms,
-adverts, comments. Each block element gives a line, and text lengths are summed
-over a window of ``WINDOW`` lines that slides down the page. A surge is where the
-sum rises from 0, a dive where it falls back to 0; the text lies between the surge
-and the dive with most text. Lines outside an article, if the page marks one, and
-lines made of links count as 0. An article inside an element that only serves the
-page may be the text or a comment: it is taken if no other article is there and it
-has more text than the rest of the page.
+adverts, comments. Each block element gives a line. A line weighs its characters, less
+twice those in links; if the page marks an article, only the article's lines weigh
+anything, with all their characters. Weights are summed over a window of ``WINDOW``
+lines that slides down the page. Text surges where the sum rises above 0 and dives where
+it falls back. The heaviest stretch between a surge and a dive is the text. Further
+stretches belong to it as long as no more text lies in between than they have
+themselves, and so does what lies in between: a list of links, say.
+
+An article inside an element that only serves the page may be the text or a comment: it is
+taken if no other article is there and it has more text than the rest of the page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,11 @@ from lumicat.llm.arrow import extend
 
 WINDOW = 3
 
+#: Quotes only count after an equals sign. Nothing is tried twice, so damaged markup takes no longer.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -52,21 +58,28 @@ def lines(page: str) -> list[tuple[str, int, int]]:
     linked, in_link = 0, False
     stack: list[tuple[str, bool, int]] = [("", False, 0)]  # element, whether it serves the page, which article holds it
 
+    open_elements: Counter[str] = Counter()
+
     def end_line():
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append((text, linked, stack[-1][2]))
+            found.append((text, min(linked, len(text)), stack[-1][2]))
         parts.clear()
         linked = 0
 
-    at = 0
-    for match in _TOKEN.finditer(page):
+    def close():
+        open_elements[stack.pop()[0]] -= 1
+
+    at, end = 0, page.rfind(">") + 1
+    for match in _TOKEN.finditer(page, 0, end):
         if match.start() > at and not stack[-1][1]:
             text = html.unescape(page[at : match.start()])
             parts.append(text)
             linked += len(text.strip()) * in_link
         at = match.end()
+        if at == end and (match[1] and not re.search(rf"</{match[1]}\s*>\Z", match[0][-40:], re.IGNORECASE) or match[0].startswith("<!--") and not match[0].endswith("-->")):
+            at = len(page)  # an unfinished script or comment
         name = (match[3] or "").lower()
         if name in ("br", "td", "th", "hr"):
             parts.append(" ")
@@ -76,12 +89,13 @@ def lines(page: str) -> list[tuple[str, int, int]]:
             end_line()
             in_link = False
             if match[2]:
-                held = [x for x, _, _ in stack]
-                if name in held:
-                    del stack[len(held) - 1 - held[::-1].index(name) :]
+                if open_elements[name]:
+                    while stack[-1][0] != name:
+                        close()
+                    close()
             elif not match[4].endswith("/"):
                 if stack[-1][0] in _LINES and name != "ul" and name != "ol" and name != "p" or stack[-1][0] == "p" or stack[-1][0] == name and name in _LINES:
-                    stack.pop()
+                    close()
                 _, serving, article = stack[-1]
                 marks = " ".join(a or b or c for a, b, c in _MARKS.findall(match[4])) if match[4] else ""
                 if name in ("article", "main"):
@@ -89,8 +103,9 @@ def lines(page: str) -> list[tuple[str, int, int]]:
                     serving = False
                 serving = serving or name in _ALWAYS_SERVING or name == "header" and not article or bool(marks) and name not in ("body", "article", "main") and bool(_SERVING.search(marks))
                 stack.append((name, serving, article))
+                open_elements[name] += 1
     if at < len(page) and not stack[-1][1]:
-        parts.append(html.unescape(re.sub(r"<[^>]*\Z", "", page[at:])))
+        parts.append(html.unescape(re.split("<[a-zA-Z/!?]", page[at:], maxsplit=1)[0]))  # the rest is an unfinished tag
     end_line()
     return found
 
@@ -100,27 +115,52 @@ def main_text(page: str | None) -> str:
     all_lines = lines(page or "")
     outer = [x for x in all_lines if x[2] != INNER]
     if any(article for _, _, article in outer):
-        return "\n\n".join(_densest(outer, [article == ARTICLE for _, _, article in outer]))
-    rest = _densest(outer, [2 * linked <= len(text) for text, linked, _ in outer])
-    inner = _densest(all_lines, [article == INNER for _, _, article in all_lines])
-    return "\n\n".join(max(rest, inner, key=lambda found: sum(map(len, found))))
-
-
-def _densest(all_lines: list[tuple[str, int, int]], counted: list[bool]) -> list[str]:
-    """The counted lines between the surge and the dive with most text."""
-    length = np.array([len(line[0]) * own for line, own in zip(all_lines, counted)], np.int64)
-    if not length.any():
-        return []
-    sums = np.convolve(length, np.ones(WINDOW, np.int64))  # sums[k]: of the window that ends at line k
-    filled = np.diff(np.concatenate([[0], sums > 0, [0]]).astype(np.int8))
-    surges, dives = np.flatnonzero(filled == 1), np.flatnonzero(filled == -1) - WINDOW + 1
-    total = np.concatenate([[0], np.cumsum(length)])
-    best = int((total[dives] - total[surges]).argmax())
-    return [all_lines[k][0] for k in range(surges[best], dives[best]) if length[k]]
+        return "\n\n".join(_held(outer, ARTICLE))
+    first, last = text_range([len(text) - 2 * linked for text, linked, _ in outer], [len(text) for text, _, _ in outer])
+    rest = [text for text, _, _ in outer[first:last]]
+    return "\n\n".join(max(rest, _held(all_lines, INNER), key=lambda found: sum(map(len, found))))
+
+
+def _held(all_lines: list[tuple[str, int, int]], kind: int) -> list[str]:
+    """The text of the lines that articles of this kind hold."""
+    own = [len(text) * (article == kind) for text, _, article in all_lines]
+    first, last = text_range(own, own)
+    return [all_lines[k][0] for k in range(first, last) if own[k]]
+
+
+def text_range(weights: list[int], lengths: list[int]) -> tuple[int, int]:
+    """The first line of the text and the one after its last, given the weight and the characters of each line."""
+    weight = np.array(weights, np.int64)
+    if not (weight > 0).any():
+        return 0, 0
+    sums = np.convolve(weight, np.ones(WINDOW, np.int64))[WINDOW // 2 : WINDOW // 2 + len(weight)]  # the line in the middle
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], (sums > 0).astype(np.int8), [0]])))
+    own = np.flatnonzero(weight > 0)
+    firsts, lasts = np.searchsorted(own, edges[::2]), np.searchsorted(own, edges[1::2])
+    parts = [(int(own[a]), int(own[b - 1]) + 1) for a, b in zip(firsts, lasts) if a < b]  # each begins and ends with text
+    if not parts:
+        k = int(weight.argmax())
+        return k, k + 1
+    total, length = np.concatenate([[0], np.cumsum(weight)]), np.concatenate([[0], np.cumsum(lengths)])
+    best = max(range(len(parts)), key=lambda k: total[parts[k][1]] - total[parts[k][0]])
+    first, last = parts[best]
+    for a, b in reversed(parts[:best]):
+        if length[first] - length[b] > length[b] - length[a]:
+            break
+        first = a
+    for a, b in parts[best + 1 :]:
+        if length[a] - length[last] > length[b] - length[a]:
+            break
+        last = b
+    return first, last
 
 
 def with_main_text(pages: DataFrame, keep: list[str], source: str = "html") -> DataFrame:
-    """The columns ``keep`` of every page, and ``_main_text``; a null page has the empty text."""
+    """The columns ``keep`` of every page, and ``_main_text``.
+
+    A null or empty page has the empty text. Each row is judged by itself, so repeated pages give
+    repeated rows and an empty table gives none. ``keep`` must not name a column ``_main_text``; other columns may have any name.
+    """
 
     def add(batch: pa.RecordBatch) -> list:
         return [pa.array([main_text(x) for x in batch.column(batch.num_columns - 1).to_pylist()], pa.string())]

@@ -12,6 +12,8 @@ the few possible votes and features reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,10 @@ _DOMAINS = r"\.(?:com|net|org|edu|gov|io|de|fr|es|uk|eu)$"
 _BEFORE_PERSONAL = r"(?i)(?:tel|phone|call|mobile|fax|card|visa|credit|contact|mail|write|reach)[a-z]*\W{0,4}$"
 _BEFORE_OTHER = r"(?i)(?:[=#\"'/_$€£]|\b(?:id|no|nr|key|token|isbn|version|order|ref|hash))\W{0,3}$"
 
+#: Matches whose positions are summed up together.
+CHUNK = 256
+CANDIDATES = "array<struct<start:int,kind:int,end:int,votes:array<int>,seen:array<int>,taken:boolean>>"
+
 LABELERS = ["form", "gazetteer", "context", "checksum"]
 FEATURES = ["is_card", "is_email", "luhn", "grouped", "usual_length", "known_end", "named", "marked", "in_sentence"]
 
@@ -45,21 +51,48 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(0))) % 10 == 0
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(items: Column) -> Column:
+    """``items``, an array that isn't empty, in arrays of at most ``CHUNK``."""
+    last = F.floor((F.size(items) - 1) / CHUNK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * CHUNK + 1, CHUNK))
+
+
+def _sums_before(steps: Column) -> Column:
+    """For each of a few numbers, the sum of those before it."""
+    start = F.struct(F.array().cast("array<int>").alias("sums"), F.lit(0).alias("sum"))
+    add = lambda done, step: F.struct(F.concat(done["sums"], F.array(done["sum"])).alias("sums"), (done["sum"] + step).alias("sum"))
+    return F.aggregate(steps, start, add, lambda done: done["sums"])
+
+
 def _matches(text: Column, pattern: str, there: Column) -> Column:
-    """All matches as an array of ``start``, ``end`` (code points, end exclusive) and ``match``.
+    """All matches as an array of ``start``, ``end`` (code points, end exclusive), ``match`` and ``before`` (up to 24 characters).
 
-    The pieces between the matches give their positions.
+    The pieces between the matches give their positions. They are summed up by chunks, so the
+    work grows with the number of matches and not with its square.
     """
     found = F.when(there, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+    step = lambda pair: F.length(pair["gap"]) + F.length(pair["match"])
+
+    def placed(pair, start):
+        start = start + F.length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"), F.substring(pair["gap"], -24, 24).alias("before"))
 
-    def place(done, pair):
-        start = F.coalesce(F.element_at(done, -1)["end"], F.lit(0)) + pair["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"))))
+    def place(chunks):
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, pair: total + step(pair)))
+        within = lambda chunk, start: F.zip_with(chunk, _sums_before(F.transform(chunk, step)), lambda pair, before: placed(pair, start + before))
+        return F.flatten(F.zip_with(chunks, _sums_before(totals), within))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, lambda done, pair: F.when(F.size(done) == 0, place(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match"))), pair)).otherwise(place(done, pair)), lambda x: F.slice(x, 2, F.greatest(F.size(x) - 1, F.lit(0))))).otherwise(empty)
+    def located(matches):
+        pairs = F.zip_with(matches, F.slice(F.split(text, pattern, -1), 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+        return F.when(F.size(matches) > 0, _let(_let(pairs, _chunks), place)).otherwise(empty)
+
+    return _let(found, located)
 
 
 def _digits(match: Column) -> Column:
@@ -87,13 +120,12 @@ def _candidates(text: Column, base: Column) -> Column:
     """Candidates with all that labelers and classifier look at; ``taken`` are those that touch a base span, which only teach."""
     numbers = F.filter(_matches(text, _NUMBER, text.rlike("[0-9]")), lambda m: F.length(_digits(m["match"])).between(9, 19))
     written = _matches(text, _WRITTEN, F.contains(text, F.lit("at")) & text.rlike(r"[(\[]at[)\]]"))
-    touching = lambda m, kinds: F.exists(base, lambda b: b["kind"].isin(kinds) & (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    free = F.filter(F.concat(numbers, written), lambda m: ~touching(m, [0, 1]))
+    touching = lambda m, spans, kinds: F.exists(spans, lambda b: b["kind"].isin(kinds) & (b["start"] < m["end"]) & (m["start"] < b["end"]))
 
-    def described(m):
+    def described(m, spans):
         digits, email = _digits(m["match"]), F.contains(m["match"], F.lit("at"))
         card = ~email & (F.length(digits) >= 13)
-        before = F.substring(text, F.greatest(m["start"] - 23, F.lit(1)), F.least(m["start"], F.lit(24)))
+        before = m["before"]
         named, marked = before.rlike(_BEFORE_PERSONAL), before.rlike(_BEFORE_OTHER)
         grouped = m["match"].rlike(r"^(?:[0-9]{4}[ .-]){3}[0-9]{1,7}$|^\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}$")
         usual = F.when(card, F.length(digits).isin(15, 16)).otherwise(F.length(digits).between(10, 12))
@@ -102,9 +134,16 @@ def _candidates(text: Column, base: Column) -> Column:
         vote = lambda yes, no: F.when(yes, 1).when(no, 0).otherwise(-1)
         votes = [vote(email | grouped | card & usual, ~usual), vote(known, ~known), vote(named, marked), vote(luhn, card)]
         seen = [card, email, luhn, grouped, usual & ~email, known, named, marked, before.rlike(r"[\p{L},.] $")]
-        return F.struct(m["start"].alias("start"), F.when(email, 0).when(card, 2).otherwise(3).alias("kind"), m["end"].alias("end"), F.array(*votes).alias("votes"), F.array(*[x.cast("int") for x in seen]).alias("seen"), touching(m, [2, 3]).alias("taken"))
+        return F.struct(m["start"].alias("start"), F.when(email, 0).when(card, 2).otherwise(3).alias("kind"), m["end"].alias("end"), F.array(*votes).alias("votes"), F.array(*[x.cast("int") for x in seen]).alias("seen"), touching(m, spans, [2, 3]).alias("taken"))
+
+    def of_chunk(chunk):
+        """Each chunk only meets the base spans between its ends."""
+        first, last = F.array_min(F.transform(chunk, lambda m: m["start"])), F.array_max(F.transform(chunk, lambda m: m["end"]))
+        near = _let(F.struct(first.alias("first"), last.alias("last")), lambda ends: F.filter(base, lambda b: (b["start"] < ends["last"]) & (ends["first"] < b["end"])))
+        return _let(near, lambda spans: F.transform(F.filter(chunk, lambda m: ~touching(m, spans, [0, 1])), lambda m: described(m, spans)))
 
-    return F.transform(free, described)
+    all_of = lambda found: F.when(F.size(found) > 0, F.flatten(F.transform(_chunks(found), of_chunk)))
+    return F.concat(*[F.coalesce(_let(found, all_of), F.array().cast(CANDIDATES)) for found in (numbers, written)])
 
 
 def label_probabilities(votes: np.ndarray, count: np.ndarray, turns: int = 50) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with columns named by their number, so that none clashes with added ones, and the new name of ``text``."""
+    names = [f"column{k}" for k in range(len(docs.columns))]
+    return docs.toDF(*names), names[docs.columns.index("text")]
+
+
 def shared_filesystem(folder: str):
     """The pyarrow file system of a shared folder's URI, and the folder's path there."""
     from pyarrow import fs
