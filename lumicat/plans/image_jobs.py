@@ -277,3 +277,18 @@ def download_with_host_limit(spark: SparkSession, root: str, limit: int = 10) ->
     plan = paced(inputs.transport().requests(remote), limit)
     fetch(remote, inputs.transport()).write.parquet(new_run_dir(spark, "downloads"))
     return plan
+
+
+def repair_catalog_images(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog with the largest working image of the same product in place of each missing or broken one."""
+    from lumicat.plans.enrich import join_per_location
+
+    inputs = CatalogInputs(spark, root)
+    catalog, run = inputs.catalog(), inputs.image_run()
+    usable = run.location_outcomes(run.reduced().select("content_sha256", "width", "height")).filter("decodable")
+    usable = usable.select("image_url", (F.col("width").cast("long") * F.col("height")).alias("pixels"))
+    images = catalog.select("product_id", "image_url").distinct().join(usable, "image_url")
+    best = images.groupBy("product_id").agg(F.min(F.struct((-F.col("pixels")).alias("less"), "image_url")).alias("best"))
+    rows = join_per_location(catalog, usable).join(best, "product_id", "left").withColumn("original_url", F.col("image_url"))
+    image = F.when(F.col("pixels").isNotNull(), F.col("image_url")).otherwise(F.col("best.image_url"))
+    return rows.withColumn("image_url", image).select(*catalog.columns, "original_url")

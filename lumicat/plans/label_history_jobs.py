@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lumicat.functions.ranking import best_class
 from lumicat.operators import labels
 from lumicat.operators.as_of import as_of_join
+from lumicat.operators.broadcast import small_side
+from lumicat.operators.near_words import meant_words, words_of
 from lumicat.operators.votes import consensus
 from lumicat.plans.inputs import CatalogInputs
-from lumicat.plans.score_jobs import N_CLASSES, best_classes
+from lumicat.plans.score_jobs import N_CLASSES, best_classes, latest_v1_tags
 from lumicat.session import new_run_dir
 from lumicat.sources.tables import table_exists
 
@@ -74,3 +76,15 @@ def score_drift(summaries: DataFrame) -> DataFrame:
 
 def score_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
     return score_drift(add_weekly_summaries(CatalogInputs(spark, root).scores(), new_run_dir(spark, "weekly-scores")))
+
+
+def name_label_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog ids whose product name, even if misspelled, names what other images show but not their own."""
+    inputs = CatalogInputs(spark, root)
+    known = inputs.dictionary().select(F.explode(words_of("tag")).alias("word"))
+    tagged = latest_v1_tags(inputs).filter(F.col("tag") != "")
+    rows = inputs.catalog().dropDuplicates(["id"]).select("id", "image_url", "product_name").join(tagged, "image_url")
+    words = rows.select("id", F.explode(words_of("product_name")).alias("word"))
+    meant = meant_words(words, known)
+    named = words.join(small_side(meant), "word").groupBy("id").agg(F.array_sort(F.collect_set("meant")).alias("named_words"))
+    return rows.join(named, "id").filter(~F.arrays_overlap("named_words", words_of("tag"))).select("id", "product_name", "tag", "named_words")

@@ -54,7 +54,7 @@ def label_json(spark: SparkSession, root: str) -> DataFrame:
     return best.select(*KEY, label_json_expr(F.struct("score", "tag")).alias("image_labels"))
 
 
-def _latest_v1_tags(inputs: CatalogInputs) -> DataFrame:
+def latest_v1_tags(inputs: CatalogInputs) -> DataFrame:
     latest = inputs.latest_scores("v1", least=1, best=best_class("scores"))
     return labels.with_best(latest, inputs.dictionary()).select("image_url", "tag")
 
@@ -62,7 +62,7 @@ def _latest_v1_tags(inputs: CatalogInputs) -> DataFrame:
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     per_url = rows_per_location(inputs.catalog())
-    tagged = per_url.join(_latest_v1_tags(inputs), "image_url", "inner")
+    tagged = per_url.join(latest_v1_tags(inputs), "image_url", "inner")
     return tagged.groupBy("tag").agg(
         F.sum("catalog_rows").alias("catalog_rows"), F.countDistinct("image_url").alias("images")
     )
@@ -72,7 +72,7 @@ def top1_label_by_category(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     ids = inputs.catalog().dropDuplicates(["id"]).select("id", "image_url", "category_name")
     per_url = ids.groupBy("category_name", "image_url").agg(F.count("*").alias("n"))
-    tagged = per_url.join(_latest_v1_tags(inputs).filter(F.col("tag") != ""), "image_url", "inner")
+    tagged = per_url.join(latest_v1_tags(inputs).filter(F.col("tag") != ""), "image_url", "inner")
     counts = tagged.groupBy("category_name", "tag").agg(F.sum("n").alias("ids"))
     best = counts.groupBy("category_name").agg(F.min(F.struct((-F.col("ids")).alias("neg"), "tag")).alias("b"))
     return best.select("category_name", F.col("b.tag").alias("tag"), (-F.col("b.neg")).alias("ids"))
