@@ -99,7 +99,8 @@ def _answer_lists(lists: DataFrame, folder: str) -> None:
         some = pa.array([any(x) for x in bitmaps])
         return pa.table({"file": table["file"], "hashes": table["hashes"], "bitmap": pa.array(bitmaps, pa.binary())}).filter(some)
 
-    lists.groupBy("owner").applyInArrow(answer, "file string, hashes binary, bitmap binary").write.partitionBy("file").parquet(folder)
+    answers = lists.groupBy("owner").applyInArrow(answer, "file string, hashes binary, bitmap binary")
+    answers.repartition("file").write.partitionBy("file").parquet(folder)  # one file for each input file, however many owners answer
 
 
 def _mark_suspects(docs: DataFrame, answers: str) -> DataFrame:
