@@ -110,9 +110,11 @@ def pair_probabilities(emission: np.ndarray, transition: np.ndarray) -> tuple[np
         ahead[:, t] = scaled(ahead[:, t - 1] @ transition * emission[:, t])
     for t in range(emission.shape[1] - 1, 0, -1):
         after[:, t - 1] = scaled((after[:, t] * emission[:, t]) @ transition.T)
-    joint = ahead[:, :-1, :, None] * transition * (emission * after)[:, 1:, None, :]
-    joint /= joint.sum(axis=(2, 3), keepdims=True)
-    return scaled(ahead * after), joint.sum(axis=(0, 1))
+    pairs = np.zeros_like(transition)
+    for t in range(1, emission.shape[1]):  # one place at a time keeps the arrays small
+        joint = ahead[:, t - 1, :, None] * transition * (emission[:, t] * after[:, t])[:, None, :]
+        pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    return scaled(ahead * after), pairs
 
 
 def transition_gradient(moves: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
