@@ -3,6 +3,7 @@
 from lumicat.plans import catalog_sql as c
 from lumicat.plans import enriched_jobs as e
 from lumicat.plans import label_sql as l
+from lumicat.streaming.alerts import UNPROCESSED_CHANGES_SQL
 
 REFERENCE_SQL = {
     "class_map_scan": l.CLASS_MAP_SCAN_SQL,
@@ -40,4 +41,5 @@ REFERENCE_SQL = {
     "colour_search": c.COLOUR_SEARCH_SQL,
     "build_label_search_index": e.LABEL_SEARCH_INDEX_SQL,
     "catalog_enrichment_progress": e.ENRICHMENT_PROGRESS_SQL,
+    "alert_unprocessed_changes": UNPROCESSED_CHANGES_SQL,
 }
