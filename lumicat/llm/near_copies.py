@@ -6,9 +6,10 @@ digits, letters and characters outside ASCII, with A-Z lower-cased.
 
 1. Each distinct shingle's arrivals form a Poisson process; an arrival goes to a
    random register, which keeps the earliest. A shingle stops once its next
-   arrival is later than all that the registers hold. All have the same rate,
-   however often a text repeats them, so that two texts agree in a register as
-   often as the similarity that is checked.
+   arrival is later than all that the registers hold. In most registers all
+   have the same rate, so that two texts agree in one as often as the similarity
+   that is checked. In the others a shingle's rate is how often the text has it:
+   texts that repeat the same passages meet there too.
 2. Bands of registers are keys. In each bucket of texts that share a key, all
    texts are compared with one of them.
 3. Texts of a bucket that this leaves apart are compared with each other, in
@@ -32,7 +33,8 @@ from lumicat.llm.tables import stored
 
 SHINGLE = 5
 SIMILAR = 0.8
-BANDS, ROWS = 20, 5
+#: Bands whose shingles have equal rates, bands where repeated ones have higher rates, and registers of each.
+BANDS, REPEAT_BANDS, ROWS = 20, 4, 5
 #: Texts of a bucket that one tile holds, about.
 TILE = 1000
 
@@ -58,8 +60,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), counts
 
 
-def shingles(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and 40-bit hash of the distinct shingles; a text of fewer words has one shingle, all its words."""
+def shingles(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, 40-bit hash and number of occurrences of the distinct shingles; a text of fewer words has one shingle, all its words."""
     n = np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
     text = np.repeat(np.arange(len(counts)), n)
     at = spans(np.cumsum(counts) - counts, n)
@@ -68,25 +70,29 @@ def shingles(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     for k in range(SHINGLE):
         there = at + k < ends
         value[there] = value[there] * _ODD + hashes[at[there] + k]
-    keys = np.unique((text.astype(np.uint64) << np.uint64(40)) | (_mixed(value) >> np.uint64(24)))
-    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1)
+    keys, times = np.unique((text.astype(np.uint64) << np.uint64(40)) | (_mixed(value) >> np.uint64(24)), return_counts=True)
+    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1), times
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, n_texts: int, registers: int = BANDS * ROWS) -> np.ndarray:
-    """ProbMinHash signatures: for every text the low 32 bits of the shingle that came first in each register."""
+def signatures(text: np.ndarray, shingle: np.ndarray, rate: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
+    """ProbMinHash signatures: for every text the low 32 bits of the shingle that came first in each register.
+
+    Two texts agree in a register with the probability Jaccard similarity of their rates.
+    """
+    rate = rate.astype(np.float32)
     held = np.full(n_texts * registers, _MOST)
     time = np.zeros(len(text), np.float32)
     turn = 0
     while len(text):
         turn += 1
-        random = _mixed(shingle * np.uint64(2) + np.uint64(turn * int(_ODD) % (1 << 64)))
+        random = _mixed(shingle * np.uint64(2) + np.uint64((turn * int(_ODD) + registers) % (1 << 64)))
         wait = -np.log1p(-(random >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24))
-        time = time + np.maximum(wait, np.float32(1e-9))
+        time = time + np.maximum(wait, np.float32(1e-9)) / rate
         register = ((random & np.uint64(0xFFFFFFFF)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
         np.minimum.at(held, text * registers + register, (time.view(np.uint32).astype(np.uint64) << np.uint64(32)) | (shingle & np.uint64(0xFFFFFFFF)))
         latest = (held.reshape(n_texts, registers).max(axis=1) >> np.uint64(32)).astype(np.uint32)
         going = time.view(np.uint32) < latest[text]
-        text, shingle, time = text[going], shingle[going], time[going]
+        text, shingle, rate, time = text[going], shingle[going], rate[going], time[going]
     return (held & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(n_texts, registers)
 
 
@@ -106,9 +112,11 @@ def _prints(docs: DataFrame) -> DataFrame:
                     seen.add(key)
                     new[k] = True
             own = np.flatnonzero(new)
-            text, shingle = shingles(hashes[spans((np.cumsum(counts) - counts)[own], counts[own])], counts[own])
-            bands = signatures(text, shingle, len(own)).reshape(len(own), BANDS, ROWS).astype(np.uint64)
-            keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
+            text, shingle, times = shingles(hashes[spans((np.cumsum(counts) - counts)[own], counts[own])], counts[own])
+            even = signatures(text, shingle, np.ones(len(text)), len(own), BANDS * ROWS)
+            repeated = signatures(text, shingle, times, len(own), REPEAT_BANDS * ROWS)
+            bands = np.concatenate([even, repeated], axis=1).reshape(len(own), BANDS + REPEAT_BANDS, ROWS).astype(np.uint64)
+            keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), bands.shape[:2]).copy()
             for k in range(ROWS):
                 keys = _mixed(keys * _ODD + bands[:, :, k])
             edges = np.searchsorted(text, np.arange(len(own) + 1))
