@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lumicat.operators import vector_index
 from lumicat.operators.fetch import TableTransport
 from lumicat.operators.pacing import paced, place_requests
-from lumicat.operators.same_picture import same_pictures, signature
+from lumicat.operators.same_picture import groups_within, near_rows, plan_groups, same_pictures, signature
 from lumicat.operators.similarity import exact_top_k
 from lumicat.plans import image_jobs, similarity_jobs
 from lumicat.plans.inputs import CatalogInputs
@@ -36,6 +36,20 @@ def test_every_similar_pair_is_found(spark):
     assert same_pictures(spark.createDataFrame([], "image_url string, vec array<double>")).count() == 0
 
 
+def test_pictures_on_white_are_parted():
+    """Small things anywhere on white: no value tells more than a few of the pictures apart."""
+    rng = np.random.default_rng(9)
+    pictures = rng.uniform(250, 255, (6000, 192))
+    for row, place in zip(pictures, rng.integers(0, 64, (6000, 4))):
+        row.reshape(64, 3)[place] = rng.uniform(0, 200, (4, 3))
+    pictures[5000:] = pictures[:1000] + rng.uniform(-5, 5, (1000, 192))
+    plan = plan_groups(pictures[::3], 8.0, 100)
+    own, asked = groups_within(plan, pictures, 0.0), groups_within(plan, pictures, 8.0)
+    assert {len(g) for g in own} == {1} and np.bincount(np.concatenate(own)).max() < 1500 and sum(map(len, asked)) < 6 * len(pictures)
+    pairs = set(zip(*(side.tolist() for side in near_rows(pictures, pictures, 8.0))))
+    assert {(k, 5000 + k) for k in range(1000)} <= pairs and all(own[b][0] in asked[a] for a, b in pairs)
+
+
 def test_resized_copies_of_the_catalog(spark, medium):
     run = CatalogInputs(spark, medium).image_run()
     pictures = {}
