@@ -8,6 +8,7 @@ from images import png, solid
 from lumicat.operators.fetch import TableTransport
 from lumicat.plans import image_jobs
 from lumicat.plans.images import ImageRun
+from lumicat.session import small_batches
 from png_reference import quadrant_model, read_png, rgb_of
 
 RESPONSES = "url string, status int, content_type string, location string, body binary, served_at timestamp"
@@ -137,3 +138,17 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     shuffled = inputs.catalog().repartition(13, "id")
     b = image_jobs.catalog_palettes(shuffled, inputs.image_run(shuffled)).select("id", "image_url", "palette")
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_python_gets_few_images_at_once(spark):
+    """Also when the session's own batches are large, as they are by default."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = lambda frames: (frame[:1].assign(id=len(frame)) for frame in frames)
+    try:
+        spark.conf.set(name, "10000")
+        with small_batches(spark):
+            assert max(r.id for r in spark.range(3000, numPartitions=1).mapInPandas(sizes, "id long").collect()) <= 256
+        assert spark.conf.get(name) == "10000"
+    finally:
+        spark.conf.set(name, before)
