@@ -7,7 +7,7 @@ for each part.
 
 A search looks at the cells nearest to a query. There it estimates cosines from the codes, by
 adding up one table entry for each part. Only the best estimates are computed exactly from the
-vectors. Queries that find too few neighbours this way are compared with all.
+vectors, in the same task, so that only neighbours leave it. Queries that find too few neighbours this way are compared with all.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumicat.operators.similarity import PAIR_SCHEMA, exact_top_k, tiled_compare
+from lumicat.operators.similarity import PAIR_SCHEMA, _rank, _steady_cosines, exact_top_k, visit_cells
 from lumicat.session import new_run_dir
 from lumicat.sources.tables import table_exists
 
@@ -109,6 +109,14 @@ def add_vectors(vectors: DataFrame, path: str) -> DataFrame:
     return vectors
 
 
+def _first(i: np.ndarray, j: np.ndarray, by: np.ndarray, n: int, usable: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+    """The ``n`` usable pairs of each ``i`` that are lowest in ``by``, ties to the smaller ``j``; with their values in ``more``."""
+    order = np.lexsort((j, by, i))
+    order = order[usable[order]]
+    order = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < n]
+    return [values[order] for values in (i, j, *more)]
+
+
 def search(queries: DataFrame, path: str, k: int = 5, checked: int = CHECKED) -> DataFrame:
     """For each of ``queries`` (``image_url``, ``vec``) its ``k`` most similar other entries: ``image_url, rank, neighbour_url, cosine``."""
     spark = queries.sparkSession
@@ -122,24 +130,31 @@ def search(queries: DataFrame, path: str, k: int = 5, checked: int = CHECKED) ->
     def near_cells(vecs: pd.Series) -> pd.Series:
         return pd.Series(_nearest(_unit(vecs), shared.value[0], probes).tolist(), dtype=object)
 
-    def estimate(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        books = shared.value[1]
-        data, codes = _unit(asked["vec"]), np.frombuffer(b"".join(others["vec"]), np.uint8).reshape(len(others), -1)
-        cosines = sum((data[:, PART * p : PART * (p + 1)] @ book.T)[:, codes[:, p]] for p, book in enumerate(books))
-        cosines[asked["image_url"].to_numpy()[:, None] == others["image_url"].to_numpy()[None, :]] = -np.inf
-        best = np.argpartition(-cosines, min(checked, len(others)) - 1, axis=1)[:, :checked]
-        row = np.repeat(np.arange(len(data)), best.shape[1])
-        found = pd.DataFrame({"image_url": asked["image_url"].to_numpy()[row], "neighbour_url": others["image_url"].to_numpy()[best.ravel()], "cosine": cosines[row, best.ravel()]})
-        return found[np.isfinite(found["cosine"])]
-
-    asked = queries.select("image_url", "vec", F.explode(near_cells("vec")).alias("grp"))
-    estimates = tiled_compare(asked, entries.select("image_url", F.col("code").alias("vec"), F.col("cell").alias("grp")), estimate, PAIR_SCHEMA)
-    order = Window.partitionBy("image_url").orderBy(F.desc("cosine"), "neighbour_url")
-    likely = estimates.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= checked).select("image_url", "neighbour_url")
-    pairs = likely.join(queries.select("image_url", "vec"), "image_url").join(entries.select(F.col("image_url").alias("neighbour_url"), F.col("vec").alias("other")), "neighbour_url")
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    pairs = pairs.select("image_url", "neighbour_url", (dot("vec", "other") / F.sqrt(dot("vec", "vec")) / F.sqrt(dot("other", "other"))).alias("cosine"))
-    ranked = pairs.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    def compare(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        """The best ``k`` by cosine of the ``checked`` best estimates among the visited cells."""
+        others = others.sort_values(["cell", "image_url"])
+        data, vectors, own = _unit(asked["vec"]), np.stack(others["vec"]), np.stack(asked["vec"])
+        codes = np.frombuffer(b"".join(others["code"]), np.uint8).reshape(len(others), -1)
+        names, other_names = asked["image_url"].to_numpy(), others["image_url"].to_numpy()
+        visited, (held, starts) = np.stack(asked["cells"]), np.unique(others["cell"].to_numpy(), return_index=True)
+        parts = []
+        for rows in np.array_split(np.arange(len(data)), len(data) // 1000 + 1):
+            likely = []
+            for cell, start, end in zip(held, starts, [*starts[1:], len(others)]):
+                who = rows[(visited[rows] == cell).any(axis=1)]
+                cosines = sum((data[who, PART * p : PART * (p + 1)] @ book.T)[:, codes[start:end, p]] for p, book in enumerate(shared.value[1]))
+                cosines[names[who][:, None] == other_names[None, start:end]] = -np.inf
+                best = np.argpartition(-cosines, min(checked, end - start) - 1, axis=1)[:, :checked]
+                likely.append((who.repeat(best.shape[1]), start + best.ravel(), np.take_along_axis(cosines, best, axis=1).ravel()))
+            i, j, cosines = (np.concatenate(x) for x in zip(*likely))
+            i, j = _first(i, j, -cosines, checked, np.isfinite(cosines))
+            cosines = _steady_cosines(own[i], vectors[j])
+            i, j, cosines = _first(i, j, -cosines, k, np.ones(len(i), bool), cosines)
+            parts.append(pd.DataFrame({"image_url": names[i], "neighbour_url": other_names[j], "cosine": cosines}))
+        return pd.concat(parts)
+
+    asked = queries.select("image_url", "vec", near_cells("vec").alias("cells"))
+    ranked = _rank(visit_cells(asked, entries, compare, PAIR_SCHEMA), k)
     found = new_run_dir(spark, "neighbours")
     ranked.select("image_url", "rank", "neighbour_url", "cosine").write.parquet(found)
     ranked = spark.read.parquet(found)
