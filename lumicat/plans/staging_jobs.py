@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lumicat.functions.locations import is_remote
 from lumicat.operators.fetch import MAX_BYTES, fetch
-from lumicat.operators.staging import open_filesystem, staged_files
+from lumicat.operators.staging import open_filesystem, staged_files, with_staged_content
 from lumicat.plans.inputs import CatalogInputs
 from lumicat.session import new_run_dir
 
@@ -104,8 +104,7 @@ def stage_remote(spark: SparkSession, locations: DataFrame, transport, folder: s
 
 def staged_view(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFrame:
     manifest = read_manifest(spark, folder).dropDuplicates(["image_url"]).select("image_url", "size_bytes", "error")
-    files = staged_files(spark, folder, with_content=True).select(F.col("key").alias("url_sha256"), "content")
-    out = wanted.select("image_url", "url_sha256").join(manifest, "image_url", "left").join(files, "url_sha256", "left")
+    out = with_staged_content(wanted.select("image_url", "url_sha256").join(manifest, "image_url", "left"), folder, "url_sha256")
     return out.select(
         "image_url",
         "url_sha256",

@@ -125,3 +125,17 @@ def test_clean_and_quarantine_tables(spark, small):
     q = new_run_dir(spark, "test-score-quarantine")
     rows = quarantine_scores(scores, q)
     assert spark.read.parquet(q).count() == rows.filter(F.col("problem").isNotNull()).count()
+
+
+def test_tasks_list_and_read_staged_files(spark, tmp_path):
+    from lumicat.operators.staging import staged_files, with_staged_content
+
+    assert staged_files(spark, str(tmp_path / "none")).count() == 0
+    for name in ("00aa", "ffbb", "ff.cc"):
+        (tmp_path / name[:2]).mkdir(exist_ok=True)
+        (tmp_path / name[:2] / name).write_bytes(name.encode())
+    (tmp_path / "ff" / ".ffdd.tmp").write_bytes(b"cut short")
+    found = staged_files(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("00aa", 4), ("ffbb", 4), ("ff.cc", 5)} and not found.inputFiles()
+    rows = spark.createDataFrame([("00aa",), ("ffbb",), ("0000",)], "key string")
+    assert {(r.key, r.content and bytes(r.content)) for r in with_staged_content(rows, str(tmp_path), "key").collect()} == {("00aa", b"00aa"), ("ffbb", b"ffbb"), ("0000", None)}
