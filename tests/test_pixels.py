@@ -1,14 +1,17 @@
 """Decoding inside tasks: against a plain PNG reader, and against Spark's image source."""
 
+import os
 import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lumicat.operators.decode import Measure
 from lumicat.operators.fetch import TableTransport
-from lumicat.operators.pixels import PixelReader, read_png
+from lumicat.operators.pixels import PixelReader, measure_contents, read_png
 from lumicat.plans.images import ImageRun
 from lumicat.plans.inputs import CatalogInputs
 from png_reference import read_png as plain_reader
@@ -68,3 +71,20 @@ def test_a_supplied_reader_decodes_contents(spark):
     assert [(r.width, r.height, list(r.sums)) for r in rows] == [(3, 2, [6, 12, 18])]  # equal contents once
     assert {r.image_url: r.image_error for r in run.location_outcomes().collect()} == {"/i/a": None, "/i/b": "undecodable", "/i/c": None}
     assert run.listings() == []
+
+
+def test_images_are_measured_where_they_are_decoded(spark):
+    """In the same process, so that pixels are not sent to another one."""
+    contents = spark.createDataFrame([(f"{i}", b"%d" % i) for i in range(200)], "content_sha256 string, content binary")
+    own = PixelReader(lambda content: F.lit(True), lambda content: np.frombuffer(os.getpid().to_bytes(6, "big"), np.uint8).reshape(1, 2, 3))
+    same = Measure({"same": pa.bool_()}, lambda images: [[int.from_bytes(rgb.tobytes(), "big") == os.getpid() for rgb, _ in images]])
+    rows = measure_contents(contents, own, [same]).collect()
+    assert {r.content_sha256 for r in rows} == {f"{i}" for i in range(200)} and all(r.same for r in rows)
+
+
+def test_measures_in_place_equal_those_of_decoded_files(spark, small):
+    inputs = CatalogInputs(spark, small)
+    args = spark, inputs.catalog(), inputs.transport(), inputs.file_store()
+    asked = {"palettes": True, "sums": True, "cells": True, "model": inputs.model()}
+    got, expected = ({r.content_sha256: r for r in run.reduced(**asked).collect()} for run in (ImageRun(*args), ImageRun(*args, reader=None)))
+    assert len(expected) > 20 and got == expected
