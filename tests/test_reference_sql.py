@@ -15,6 +15,7 @@ JOB_MODULES = [
     "lumicat.plans.label_jobs",
     "lumicat.plans.score_jobs",
     "lumicat.plans.similarity_jobs",
+    "lumicat.streaming.alerts",
 ]
 
 
