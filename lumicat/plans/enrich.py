@@ -16,6 +16,7 @@ the first location that yields no model output.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,8 @@ def join_per_location(rows: DataFrame, results: DataFrame, hot_threshold: int =
     hot_keys = counts.filter(F.col("__n") >= least).select("image_url").collect() if hot_threshold > 0 else []
     if not hot_keys:
         return rows.join(results, "image_url", "left").unionByName(without)
-    keys = rows.sparkSession.createDataFrame([(r.image_url,) for r in hot_keys], "image_url string")
+    # From an Arrow table, so that executors start no Python processes to read it.
+    keys = rows.sparkSession.createDataFrame(pa.table({"image_url": pa.array([r.image_url for r in hot_keys], pa.string())}))
     hot_results = results.join(F.broadcast(keys), "image_url", "left_semi")
     is_hot = rows.join(F.broadcast(keys.withColumn("__hot", F.lit(True))), "image_url", "left")
     hot_rows = is_hot.filter(F.col("__hot").isNotNull()).drop("__hot")

@@ -98,3 +98,13 @@ def test_stored_bytes_never_move_and_are_shared(spark, small, tmp_path):
     assert sorted(store.rglob("*.parquet")) == written
     fewer = inputs.image_run(inputs.catalog().limit(20))
     assert fewer.location_outcomes().count() == fewer.locations.count()
+
+
+def test_busy_locations_reach_executors_without_python(spark):
+    from lumicat.plans.enrich import join_per_location
+
+    rows = spark.range(6).withColumn("image_url", F.concat(F.lit("a\0"), (F.col("id") % 2).cast("string")))
+    results = rows.select("image_url").distinct().withColumn("value", F.length("image_url"))
+    joined = join_per_location(rows, results, hot_threshold=3)
+    assert "ExistingRDD" not in joined._jdf.queryExecution().toString()
+    assert [r.value for r in joined.collect()] == [3] * 6
