@@ -98,7 +98,8 @@ def stage_remote(spark: SparkSession, locations: DataFrame, transport, folder: s
     found = missing.join(on_disk, "url_sha256").select("image_url", "url_sha256", "size_bytes", F.lit(None).cast("string").alias("error"))
     todo = missing.join(on_disk, "url_sha256", "left_anti")
     fetched = fetch(todo, transport, max_bytes).withColumn("url_sha256", F.sha2(F.col("image_url"), 256))
-    _write_bodies(fetched, folder).unionByName(found).write.mode("append").parquet(_manifest_path(folder))
+    found.write.mode("append").parquet(_manifest_path(folder))  # first, as it would also find the files that are written next
+    _write_bodies(fetched, folder).write.mode("append").parquet(_manifest_path(folder))
     return staged_view(spark, wanted, folder)
 
 
